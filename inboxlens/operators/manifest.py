@@ -18,6 +18,11 @@ def contract_array() -> Column:
     return F.array(*[F.lit(n) for n in CONTRACT_NAMES])
 
 
+def header_width(header: Column) -> Column:
+    """Number of header fields; 0 when there is no header."""
+    return F.when(header.isNull(), F.lit(0)).otherwise(F.size(header)).cast("int")
+
+
 def discover_files(files: DataFrame, prefix: str = REPORT_PREFIX, suffix: str = REPORT_SUFFIX) -> DataFrame:
     """Deliveries a run fetches: names that start with ``prefix`` and end with ``suffix``.
 
@@ -48,7 +53,7 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
 
 def with_header_shape(files: DataFrame) -> DataFrame:
     """Add ``header_fields`` and, per contract name, its first exact header position (0 if absent)."""
-    cols = [F.coalesce(F.size("header"), F.lit(0)).cast("int").alias("header_fields")]
+    cols = [header_width(F.col("header")).alias("header_fields")]
     header = F.col("header")
     for i, name in enumerate(CONTRACT_NAMES):
         cols.append(F.coalesce(F.array_position(header, F.lit(name)), F.lit(0)).cast("int").alias(f"pos{i + 1}"))

@@ -21,7 +21,7 @@ from inboxlens.functions.dates import parse_date_lenient
 from inboxlens.functions.emails import email_reason
 from inboxlens.functions.tokens import is_bool, is_integer, is_number, is_reader_null, null_if_marker
 from inboxlens.operators.binding import FIELD_COLUMNS, field_count
-from inboxlens.operators.manifest import is_empty_file, missing_columns, out_of_contract_order
+from inboxlens.operators.manifest import header_width, is_empty_file, missing_columns, out_of_contract_order
 
 FILE_RULES_PARITY = ("empty_file", "column_count", "missing_columns", "column_types", "ragged_row", "date_format")
 FILE_RULES_CORRECTED = FILE_RULES_PARITY + ("column_order",)
@@ -93,7 +93,7 @@ def with_inferred_types(files: DataFrame, profiles: DataFrame) -> DataFrame:
         cols.append(inferred_type(n_rows, *cnt).alias(f"t{k}"))
     df = df.select("*", *cols)
     header = F.col("header")
-    width = F.coalesce(F.size(header), F.lit(0))
+    width = header_width(header)
     bad = [
         F.when((F.lit(k) <= width) & (F.col(f"t{k}") != F.lit(REQUIRED_TYPES[k - 1])), F.element_at(header, k))
         for k in range(1, N + 1)
@@ -109,7 +109,7 @@ def file_rules(df: DataFrame, mode: str = "parity") -> DataFrame:
     """
     header = F.col("header")
     empty = is_empty_file(F.col("size_bytes"), header)
-    width = F.coalesce(F.size(header), F.lit(0))
+    width = header_width(header)
     if mode == "parity":
         types_bad = F.size("bad_columns") > 0
     elif mode == "corrected":

@@ -75,6 +75,17 @@ class LoadContext:
         typed = validation.with_inferred_types(self.firsts, self.per_file(self.profiles))
         return validation.file_rules(typed, self.mode)
 
+    def freeze_verdicts(self) -> DataFrame:
+        """Checkpoint the per-file verdicts so every later output reuses them.
+
+        The verdicts are one small row per file; without this, each output
+        that depends on them (errors, statistics, visitors) would profile the
+        rows again.  Call before reading any dependent property.
+        """
+        frozen = self.file_results.checkpoint(eager=True)
+        self.__dict__["file_results"] = frozen
+        return frozen
+
     @cached_property
     def email_errors(self) -> DataFrame:
         return validation.email_error_rows(self.joined_firsts)
