@@ -1,9 +1,12 @@
 """Report dates: day/month/year hour:minute, read as wall-clock time.
 
-Day, month, hour and minute have one or two digits, the year four, and any run
-of white space separates date from time.  The parts are matched by a regular
-expression and assembled with ``try_make_timestamp_ntz``, which refuses
-impossible days, hour 24 and minute 60 and never shifts by a time zone.
+Day, month, hour and minute have one or two digits, the year four (not
+0000), and any run of white space separates date from time.  One regular
+expression both checks the shape and rewrites the value as
+``yyyy-M-d H:m``; a cast to ``timestamp_ntz`` then refuses impossible days,
+hour 24 and minute 60 and never shifts by a time zone.  A value the
+expression does not match is left unchanged by the rewrite, which is how a
+non-date is told apart without a second regular expression.
 """
 
 from __future__ import annotations
@@ -11,16 +14,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_RE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\s+([0-9]{1,2}):([0-9]{1,2})\z"
+DATE_RE = r"^([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})\s+([0-9]{1,2}):([0-9]{1,2})\z"
 
 
 def parse_date_lenient(c: Column) -> Column:
     """timestamp_ntz of a report date; NULL for anything that is not one."""
-    part = [F.regexp_extract(c, DATE_RE, i).cast("int") for i in range(1, 6)]
-    return F.when(
-        c.rlike(DATE_RE),
-        F.try_make_timestamp_ntz(part[2], part[1], part[0], part[3], part[4], F.lit(0)),
-    )
+    iso = F.regexp_replace(c, DATE_RE, "$3-$2-$1 $4:$5")
+    return F.when(iso != c, iso.try_cast("timestamp_ntz"))
 
 
 def parse_date_strict(c: Column, label: str) -> Column:

@@ -31,6 +31,21 @@ def is_number(c: Column) -> Column:
     return F.coalesce(c.rlike(NUMBER_RE), F.lit(False))
 
 
+def cell_class(c: Column) -> Column:
+    """One code per cell for type inference: 0 missing, 1 integer, 2 other number, 3 boolean, 4 text.
+
+    The checks run in that order and stop at the first that holds, so the
+    number expression only runs on cells that are not integers.
+    """
+    return (
+        F.when(is_reader_null(c), F.lit(0))
+        .when(c.rlike(INTEGER_RE), F.lit(1))
+        .when(c.rlike(NUMBER_RE), F.lit(2))
+        .when(c.isin(*BOOL_TOKENS), F.lit(3))
+        .otherwise(F.lit(4))
+    )
+
+
 def is_bool(c: Column) -> Column:
     return F.coalesce(c.isin(*BOOL_TOKENS), F.lit(False))
 

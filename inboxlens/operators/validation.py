@@ -19,7 +19,7 @@ from inboxlens.contract import (
 )
 from inboxlens.functions.dates import parse_date_lenient
 from inboxlens.functions.emails import email_reason
-from inboxlens.functions.tokens import is_bool, is_integer, is_number, is_reader_null, null_if_marker
+from inboxlens.functions.tokens import cell_class, is_bool, is_integer, is_number, is_reader_null, null_if_marker
 from inboxlens.operators.binding import FIELD_COLUMNS, field_count
 from inboxlens.operators.manifest import header_width, is_empty_file, missing_columns, out_of_contract_order
 
@@ -60,24 +60,33 @@ def castability_errors() -> Column:
     return bad
 
 
-def file_profiles(joined: DataFrame) -> DataFrame:
+def file_profiles(joined: DataFrame, mode: str = "parity") -> DataFrame:
     """One row per file that has rows: cell-class counts per position and row-level flags.
 
     ``joined`` is the output of :func:`inboxlens.operators.binding.join_rows_to_files`.
+    Parity mode counts cell classes per position (for type inference);
+    corrected mode counts rows whose numeric cells do not cast instead.
+    Each cell is classified once, in a projection below the aggregate.
     """
-    aggs = [F.count("*").alias("n_rows"), F.max(field_count()).alias("max_fields")]
-    for k, f in enumerate(FIELD_COLUMNS, 1):
-        c = F.col(f)
-        aggs += [
-            F.count_if(~is_reader_null(c)).alias(f"nn{k}"),
-            F.count_if(is_integer(c)).alias(f"int{k}"),
-            F.count_if(is_number(c)).alias(f"num{k}"),
-            F.count_if(is_bool(c)).alias(f"bool{k}"),
-        ]
     errs = date_cell_errors()
-    aggs.append(F.count_if(errs[0] | errs[1] | errs[2]).alias("date_error_rows"))
-    aggs.append(F.count_if(castability_errors()).alias("uncastable_rows"))
-    return joined.groupBy("file_id").agg(*aggs)
+    cols = [F.col("file_id"), field_count().alias("_fields"), (errs[0] | errs[1] | errs[2]).alias("_date_err")]
+    aggs = [F.count("*").alias("n_rows"), F.max("_fields").alias("max_fields"),
+            F.count_if("_date_err").alias("date_error_rows")]
+    if mode == "parity":
+        cols += [cell_class(F.col(f)).alias(f"_c{k}") for k, f in enumerate(FIELD_COLUMNS, 1)]
+        for k in range(1, N + 1):
+            c = F.col(f"_c{k}")
+            aggs += [
+                F.count_if(c != 0).alias(f"nn{k}"),
+                F.count_if(c == 1).alias(f"int{k}"),
+                F.count_if((c == 1) | (c == 2)).alias(f"num{k}"),
+                F.count_if(c == 3).alias(f"bool{k}"),
+            ]
+        aggs.append(F.lit(0).cast("bigint").alias("uncastable_rows"))
+    else:
+        cols.append(castability_errors().alias("_uncastable"))
+        aggs.append(F.count_if("_uncastable").alias("uncastable_rows"))
+    return joined.select(*cols).groupBy("file_id").agg(*aggs)
 
 
 def with_inferred_types(files: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ class LoadContext:
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return validation.file_profiles(self.joined_firsts)
+        return validation.file_profiles(self.joined_firsts, self.mode)
 
     @cached_property
     def file_results(self) -> DataFrame:

@@ -22,6 +22,8 @@ SESSION_DEFAULTS = {
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Stages wider than HotSpot's JIT limit fall back to smaller generated methods that get compiled.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

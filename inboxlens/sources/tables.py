@@ -48,7 +48,22 @@ class ReportTables:
 
     @property
     def rows(self) -> DataFrame:
-        return self.table("report_rows")
+        """The report lines, spread over the cluster's cores even when stored in few row groups.
+
+        Parquet splits by row group, so a table written as one large row group
+        scans in a single task and every per-row check would run on one core.
+        When the scan has fewer splits than the session's parallelism, the
+        lines are hash-partitioned on (file_id, row_no): unique per line, so
+        no file or address can skew it, and deterministic for task retries.
+        With many splits, as at scale, the scan is used as it is.
+        """
+        if "_rows" not in self._cache:
+            rows = self.table("report_rows")
+            target = self.spark.sparkContext.defaultParallelism
+            if rows.rdd.getNumPartitions() * 2 <= target:
+                rows = rows.repartition(target, "file_id", "row_no")
+            self._cache["_rows"] = rows
+        return self._cache["_rows"]
 
     @property
     def state(self) -> DataFrame:
