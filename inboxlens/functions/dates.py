@@ -7,6 +7,8 @@ expression both checks the shape and rewrites the value as
 hour 24 and minute 60 and never shifts by a time zone.  A value the
 expression does not match is left unchanged by the rewrite, which is how a
 non-date is told apart without a second regular expression.
+
+Functions take a SQL expression (usually a column name) and return SQL text.
 """
 
 from __future__ import annotations
@@ -14,27 +16,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from inboxlens.functions.sqltext import lit
+
 DATE_RE = r"^([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})\s+([0-9]{1,2}):([0-9]{1,2})\z"
 
 
-def parse_date_lenient(c: Column) -> Column:
+def lenient_date(x: str) -> str:
     """timestamp_ntz of a report date; NULL for anything that is not one."""
-    iso = F.regexp_replace(c, DATE_RE, "$3-$2-$1 $4:$5")
-    return F.when(iso != c, iso.try_cast("timestamp_ntz"))
-
-
-def parse_date_strict(c: Column, label: str) -> Column:
-    """As :func:`parse_date_lenient`, but a non-null value that is not a date fails the job."""
-    parsed = parse_date_lenient(c)
-    message = F.concat(F.lit(f"not a day/month/year hour:minute date in {label}: "), c)
-    return F.when(c.isNotNull() & parsed.isNull(), F.raise_error(message).cast("timestamp_ntz")).otherwise(parsed)
+    iso = f"regexp_replace({x}, {lit(DATE_RE)}, '$3-$2-$1 $4:$5')"
+    return f"CASE WHEN {iso} != {x} THEN try_cast({iso} AS TIMESTAMP_NTZ) END"
 
 
-def earliest(*cols: Column) -> Column:
-    """Smallest non-null value; NULL when all are NULL."""
-    return F.least(*cols)
+def strict_date(x: str, label: str) -> str:
+    """As :func:`lenient_date`, but a non-null value that is not a date fails the job."""
+    parsed = lenient_date(x)
+    message = f"concat({lit('not a day/month/year hour:minute date in ' + label + ': ')}, {x})"
+    return (f"CASE WHEN {x} IS NOT NULL AND ({parsed}) IS NULL "
+            f"THEN CAST(raise_error({message}) AS TIMESTAMP_NTZ) ELSE {parsed} END")
 
 
-def latest(*cols: Column) -> Column:
-    """Largest non-null value; NULL when all are NULL."""
-    return F.greatest(*cols)
+def lenient_date_col(x: str) -> Column:
+    return F.expr(lenient_date(x))

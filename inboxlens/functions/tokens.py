@@ -2,6 +2,8 @@
 
 The reader infers a column's type from its cells; these predicates classify a
 single cell.  Values are taken as written: no trimming, so ``" 2"`` is text.
+Each function takes a SQL expression (usually a column name) and returns SQL
+text; the ``*_col`` forms wrap it in a Column.
 """
 
 from __future__ import annotations
@@ -10,46 +12,45 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from inboxlens.contract import NULL_MARKERS, READER_NULL_TOKENS
+from inboxlens.functions.sqltext import in_list, lit
 
 INTEGER_RE = r"^[+-]?[0-9]+\z"
 NUMBER_RE = r"^(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?(?i:inf|infinity))\z"
 BOOL_TOKENS = ("True", "False", "true", "false", "TRUE", "FALSE")
 
 
-def is_reader_null(c: Column) -> Column:
+def reader_null(x: str) -> str:
     """True when the reader would take the cell as missing (absent or a null token)."""
-    return c.isNull() | c.isin(*READER_NULL_TOKENS)
+    return f"({x} IS NULL OR {x} IN ({in_list(READER_NULL_TOKENS)}))"
 
 
-def is_integer(c: Column) -> Column:
+def integer(x: str) -> str:
     """Optional sign then digits; false for NULL."""
-    return F.coalesce(c.rlike(INTEGER_RE), F.lit(False))
+    return f"coalesce({x} RLIKE {lit(INTEGER_RE)}, false)"
 
 
-def is_number(c: Column) -> Column:
+def number(x: str) -> str:
     """An integer, a decimal with optional exponent, or infinity; false for NULL."""
-    return F.coalesce(c.rlike(NUMBER_RE), F.lit(False))
+    return f"coalesce({x} RLIKE {lit(NUMBER_RE)}, false)"
 
 
-def cell_class(c: Column) -> Column:
+def cell_class(x: str) -> str:
     """One code per cell for type inference: 0 missing, 1 integer, 2 other number, 3 boolean, 4 text.
 
     The checks run in that order and stop at the first that holds, so the
     number expression only runs on cells that are not integers.
     """
-    return (
-        F.when(is_reader_null(c), F.lit(0))
-        .when(c.rlike(INTEGER_RE), F.lit(1))
-        .when(c.rlike(NUMBER_RE), F.lit(2))
-        .when(c.isin(*BOOL_TOKENS), F.lit(3))
-        .otherwise(F.lit(4))
-    )
+    return (f"CASE WHEN {reader_null(x)} THEN 0 WHEN {x} RLIKE {lit(INTEGER_RE)} THEN 1 "
+            f"WHEN {x} RLIKE {lit(NUMBER_RE)} THEN 2 WHEN {x} IN ({in_list(BOOL_TOKENS)}) THEN 3 ELSE 4 END")
 
 
-def is_bool(c: Column) -> Column:
-    return F.coalesce(c.isin(*BOOL_TOKENS), F.lit(False))
+NULL_MARKERS_SQL = NULL_MARKERS
 
 
-def null_if_marker(c: Column) -> Column:
+def null_if_marker(x: str) -> str:
     """The cell, or NULL when it is a missing-value marker (whole value, untrimmed)."""
-    return F.when(~c.isin(*NULL_MARKERS), c)
+    return f"CASE WHEN {x} NOT IN ({in_list(NULL_MARKERS)}) THEN {x} END"
+
+
+def null_if_marker_col(name: str) -> Column:
+    return F.expr(null_if_marker(name))

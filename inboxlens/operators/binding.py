@@ -12,7 +12,7 @@ keeps the whole projection in generated code with no per-row arrays.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inboxlens.contract import CELL_COLUMNS
@@ -22,20 +22,18 @@ from inboxlens.operators.manifest import with_header_shape
 FIELD_COLUMNS = tuple(f"f{k}" for k in range(1, len(CELL_COLUMNS) + 1))
 
 
-def field_at(pos: Column) -> Column:
-    """The positional field at 1-based ``pos``; NULL for 0 or a field the line lacks."""
-    expr = None
-    for k, name in enumerate(FIELD_COLUMNS, 1):
-        expr = F.when(pos == k, F.col(name)) if expr is None else expr.when(pos == k, F.col(name))
+def field_at(pos: str) -> str:
+    """SQL for the positional field at 1-based ``pos``; NULL for 0 or a field the line lacks."""
     n = len(FIELD_COLUMNS)
-    return expr.when(pos > n, F.try_element_at(F.col("extra"), (pos - n).cast("int")))
+    branches = " ".join(f"WHEN {k} THEN {f}" for k, f in enumerate(FIELD_COLUMNS, 1))
+    return f"CASE {pos} {branches} ELSE CASE WHEN {pos} > {n} THEN try_element_at(extra, CAST({pos} - {n} AS INT)) END END"
 
 
-def field_count() -> Column:
-    """Number of fields on the delivered line: trailing absent fields are NULL cells."""
+def field_count() -> str:
+    """SQL for the number of fields on the delivered line: trailing absent fields are NULL cells."""
     n = len(FIELD_COLUMNS)
-    last_present = F.greatest(*[F.when(F.col(c).isNotNull(), F.lit(k)) for k, c in enumerate(FIELD_COLUMNS, 1)])
-    return F.when(F.size("extra") > 0, F.size("extra") + n).otherwise(F.coalesce(last_present, F.lit(0)))
+    present = ", ".join(f"CASE WHEN {c} IS NOT NULL THEN {k} END" for k, c in enumerate(FIELD_COLUMNS, 1))
+    return f"CASE WHEN size(extra) > 0 THEN size(extra) + {n} ELSE coalesce(greatest({present}), 0) END"
 
 
 def positional_rows(rows: DataFrame) -> DataFrame:
@@ -59,7 +57,7 @@ def join_rows_to_files(rows: DataFrame, files: DataFrame, broadcast_files: bool)
     if broadcast_files:
         shaped = F.broadcast(shaped)
     joined = positional_rows(rows).join(shaped, "file_id", "inner")
-    bound = [field_at(F.col(f"pos{k}")).alias(name) for k, name in enumerate(CELL_COLUMNS, 1)]
+    bound = [F.expr(field_at(f"pos{k}")).alias(name) for k, name in enumerate(CELL_COLUMNS, 1)]
     return joined.select("*", *bound)
 
 

@@ -4,73 +4,84 @@ Text cells lose their missing-value markers, counters become integers with
 blanks as 0, ``jyv`` becomes a double with blanks as 0.0, and the three dates
 are parsed strictly.  Rows the table's column limits would refuse are split
 off as constraint violations instead of failing the load.
+
+Markers are removed in one projection and everything else reads those
+cleaned columns, so no expression repeats another.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inboxlens.contract import (
     CELL_COLUMNS, CLEAN_NAMES, DATE_CELLS, DATE_CLEAN, DATE_HEADERS, INT32_MAX, INT32_MIN,
     INT_CELLS, INT_CLEAN, LENGTH_LIMITS,
 )
-from inboxlens.functions.dates import parse_date_strict
+from inboxlens.functions.dates import strict_date
+from inboxlens.functions.sqltext import lit
 from inboxlens.functions.tokens import null_if_marker
 
 KEY = ("file_id", "row_no")
+CLEAN_OF = dict(zip(CELL_COLUMNS, CLEAN_NAMES))
 
 
 def normalize_nulls(bound: DataFrame) -> DataFrame:
     """Every cell equal to a missing-value marker becomes NULL; other cells stay as written."""
-    return bound.select(*KEY, *[null_if_marker(F.col(c)).alias(c) for c in CELL_COLUMNS])
+    return bound.select(*KEY, *[F.expr(null_if_marker(c)).alias(c) for c in CELL_COLUMNS])
 
 
 def fill_numeric(normalized: DataFrame) -> DataFrame:
     """``jyv`` as double and the four counters as bigint, with NULL as 0."""
     return normalized.select(
         *KEY,
-        F.coalesce(F.col("jyv").try_cast("double"), F.lit(0.0)).alias("jyv"),
-        *[F.coalesce(F.col(c).try_cast("bigint"), F.lit(0)).cast("bigint").alias(c) for c in INT_CELLS],
+        F.expr("coalesce(try_cast(jyv AS DOUBLE), 0.0)").alias("jyv"),
+        *[F.expr(f"coalesce(try_cast({c} AS BIGINT), 0)").alias(c) for c in INT_CELLS],
     )
 
 
 def parse_dates_strict(normalized: DataFrame) -> DataFrame:
     """The three dates as timestamp_ntz; a value that is not a date fails the job."""
     return normalized.select(
-        *KEY,
-        *[parse_date_strict(F.col(c), h).alias(n) for c, h, n in zip(DATE_CELLS, DATE_HEADERS, DATE_CLEAN)],
-    )
+        *KEY, *[F.expr(strict_date(c, h)).alias(n) for c, h, n in zip(DATE_CELLS, DATE_HEADERS, DATE_CLEAN)])
+
+
+def _violation_items() -> list[tuple[str, str, str, str]]:
+    """(column, rule, condition, length) SQL over normalized cells, one per column limit."""
+    items = [("email", "not_null", "email IS NULL", "CAST(NULL AS BIGINT)")]
+    for cell, clean in CLEAN_OF.items():
+        if clean in LENGTH_LIMITS:
+            items.append((clean, "too_long", f"coalesce(length({cell}) > {LENGTH_LIMITS[clean]}, false)",
+                          f"CAST(length({cell}) AS BIGINT)"))
+    for cell, clean in zip(INT_CELLS, INT_CLEAN):
+        wide = f"try_cast({cell} AS DECIMAL(38,0))"
+        items.append((clean, "out_of_range", f"coalesce(NOT ({wide} BETWEEN {INT32_MIN} AND {INT32_MAX}), false)",
+                      "CAST(NULL AS BIGINT)"))
+    return items
 
 
-def _int_in_range(raw: Column) -> Column:
-    wide = raw.try_cast("decimal(38,0)")
-    return wide.isNull() | wide.between(INT32_MIN, INT32_MAX)
+def _violations_sql() -> str:
+    parts = ", ".join(
+        f"CASE WHEN {cond} THEN named_struct('column', {lit(col)}, 'rule', {lit(rule)}, 'length', {length}) END"
+        for col, rule, cond, length in _violation_items())
+    return f"array_compact(array({parts}))"
 
 
 def clean_rows(bound: DataFrame) -> DataFrame:
-    """Bound rows → cleaned, typed and renamed, plus ``violations``: (column, rule) pairs."""
-    texts = {c: null_if_marker(F.col(c)) for c in CELL_COLUMNS}
-    out = {}
-    for cell, clean in zip(CELL_COLUMNS, CLEAN_NAMES):
-        value = texts[cell]
+    """Bound rows → cleaned, typed and renamed, plus ``violations``: (column, rule, length) structs."""
+    norm = normalize_nulls(bound)
+    typed = []
+    for cell, clean in CLEAN_OF.items():
         if cell == "jyv":
-            value = F.coalesce(value.try_cast("double"), F.lit(0.0))
+            expr = "coalesce(try_cast(jyv AS DOUBLE), 0.0)"
         elif cell in INT_CELLS:
-            value = F.coalesce(value.try_cast("bigint"), F.lit(0)).cast("bigint")
+            expr = f"coalesce(try_cast({cell} AS BIGINT), 0)"
         elif cell in DATE_CELLS:
-            value = parse_date_strict(value, DATE_HEADERS[DATE_CELLS.index(cell)])
-        out[clean] = value.alias(clean)
-    checks = [F.when(texts["email"].isNull(), F.struct(F.lit("email").alias("column"), F.lit("not_null").alias("rule")))]
-    for clean, limit in LENGTH_LIMITS.items():
-        cell = CELL_COLUMNS[CLEAN_NAMES.index(clean)]
-        checks.append(F.when(F.length(texts[cell]) > limit,
-                             F.struct(F.lit(clean).alias("column"), F.lit("too_long").alias("rule"))))
-    for cell, clean in zip(INT_CELLS, INT_CLEAN):
-        checks.append(F.when(~_int_in_range(texts[cell]),
-                             F.struct(F.lit(clean).alias("column"), F.lit("out_of_range").alias("rule"))))
-    violations = F.array_compact(F.array(*checks))
-    return bound.select(*KEY, *[out[n] for n in CLEAN_NAMES], violations.alias("violations"))
+            expr = strict_date(cell, DATE_HEADERS[DATE_CELLS.index(cell)])
+        else:
+            expr = cell
+        typed.append(F.expr(expr).alias(clean))
+    return norm.select(*KEY, *typed, F.expr(_violations_sql()).alias("violations"))
 
 
 def loadable(cleaned: DataFrame) -> DataFrame:
@@ -83,20 +94,8 @@ def constraint_violations(bound: DataFrame) -> DataFrame:
 
     Lengths and ranges are judged on the cleaned text, so this never parses dates.
     """
-    texts = {c: null_if_marker(F.col(c)) for c in CELL_COLUMNS}
-    checks = [F.when(texts["email"].isNull(), F.struct(F.lit("email").alias("column"), F.lit("not_null").alias("rule"),
-                                                       F.lit(None).cast("bigint").alias("length")))]
-    for clean, limit in LENGTH_LIMITS.items():
-        cell = CELL_COLUMNS[CLEAN_NAMES.index(clean)]
-        n = F.length(texts[cell])
-        checks.append(F.when(n > limit, F.struct(F.lit(clean).alias("column"), F.lit("too_long").alias("rule"),
-                                                  n.cast("bigint").alias("length"))))
-    for cell, clean in zip(INT_CELLS, INT_CLEAN):
-        checks.append(F.when(~_int_in_range(texts[cell]),
-                             F.struct(F.lit(clean).alias("column"), F.lit("out_of_range").alias("rule"),
-                                      F.lit(None).cast("bigint").alias("length"))))
-    v = F.explode(F.array_compact(F.array(*checks))).alias("v")
-    return bound.select(*KEY, v).select(*KEY, "v.column", "v.rule", "v.length")
+    norm = normalize_nulls(bound)
+    return norm.select(*KEY, F.expr(f"inline({_violations_sql()})"))
 
 
 def violation_summary(violations: DataFrame) -> DataFrame:

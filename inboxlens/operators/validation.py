@@ -11,15 +11,14 @@ Modes: ``parity`` reproduces the reader's data-dependent type inference;
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inboxlens.contract import (
-    CELL_COLUMNS, CONTRACT_NAMES, DATE_CELLS, DATE_HEADERS, INT_CELLS, REQUIRED_TYPES,
-)
-from inboxlens.functions.dates import parse_date_lenient
+from inboxlens.contract import CONTRACT_NAMES, DATE_CELLS, DATE_HEADERS, INT_CELLS, REQUIRED_TYPES
+from inboxlens.functions import tokens
+from inboxlens.functions.dates import lenient_date
 from inboxlens.functions.emails import email_reason
-from inboxlens.functions.tokens import cell_class, is_bool, is_integer, is_number, is_reader_null, null_if_marker
+from inboxlens.functions.sqltext import in_list, lit
 from inboxlens.operators.binding import FIELD_COLUMNS, field_count
 from inboxlens.operators.manifest import header_width, is_empty_file, missing_columns, out_of_contract_order
 
@@ -29,35 +28,28 @@ FILE_RULES_CORRECTED = FILE_RULES_PARITY + ("column_order",)
 N = len(CONTRACT_NAMES)
 
 
-def inferred_type(n_rows: Column, non_null: Column, integers: Column, numbers: Column, bools: Column) -> Column:
-    """The reader's type for a column, from counts over its cells; the first rule that holds wins."""
-    return (
-        F.when(n_rows == 0, F.lit("object"))
-        .when(non_null == 0, F.lit("float64"))
-        .when(integers == n_rows, F.lit("int64"))
-        .when(numbers == non_null, F.lit("float64"))
-        .when(bools == n_rows, F.lit("bool"))
-        .otherwise(F.lit("object"))
-    )
+def inferred_type(n_rows: str, non_null: str, integers: str, numbers: str, bools: str) -> str:
+    """SQL for the reader's type of a column, from counts over its cells; the first rule that holds wins."""
+    return (f"CASE WHEN {n_rows} = 0 THEN 'object' WHEN {non_null} = 0 THEN 'float64' "
+            f"WHEN {integers} = {n_rows} THEN 'int64' WHEN {numbers} = {non_null} THEN 'float64' "
+            f"WHEN {bools} = {n_rows} THEN 'bool' ELSE 'object' END")
+
 
+def with_clean_dates(df: DataFrame, prefix: str = "_d") -> DataFrame:
+    """Add the three bound date cells with missing-value markers as NULL (``_d1`` .. ``_d3``)."""
+    return df.select("*", *[F.expr(tokens.null_if_marker(c)).alias(f"{prefix}{i}") for i, c in enumerate(DATE_CELLS, 1)])
 
-def date_cell_errors(row: DataFrame | None = None) -> list[Column]:
-    """Per bound date cell: true when it is non-null after null cleaning and does not parse."""
-    out = []
-    for cell in DATE_CELLS:
-        value = null_if_marker(F.col(cell))
-        out.append(value.isNotNull() & parse_date_lenient(value).isNull())
-    return out
 
+def date_error_flag(prefix: str = "_d") -> str:
+    """SQL: some cleaned date cell is non-null and not a report date."""
+    return " OR ".join(f"({prefix}{i} IS NOT NULL AND ({lenient_date(f'{prefix}{i}')}) IS NULL)" for i in (1, 2, 3))
 
-def castability_errors() -> Column:
-    """Corrected-mode type check of one row: a non-null jyv that is no number, or a counter that is no integer."""
-    jyv = null_if_marker(F.col("jyv"))
-    bad = jyv.isNotNull() & ~is_number(jyv)
-    for cell in INT_CELLS:
-        v = null_if_marker(F.col(cell))
-        bad = bad | (v.isNotNull() & ~is_integer(v))
-    return bad
+
+def uncastable_flag() -> str:
+    """SQL, corrected mode: a non-null jyv that is no number, or a counter that is no integer."""
+    parts = [f"(jyv NOT IN ({in_list(tokens.NULL_MARKERS_SQL)}) AND NOT {tokens.number('jyv')})"]
+    parts += [f"({c} NOT IN ({in_list(tokens.NULL_MARKERS_SQL)}) AND NOT {tokens.integer(c)})" for c in INT_CELLS]
+    return " OR ".join(parts)
 
 
 def file_profiles(joined: DataFrame, mode: str = "parity") -> DataFrame:
@@ -68,46 +60,42 @@ def file_profiles(joined: DataFrame, mode: str = "parity") -> DataFrame:
     corrected mode counts rows whose numeric cells do not cast instead.
     Each cell is classified once, in a projection below the aggregate.
     """
-    errs = date_cell_errors()
-    cols = [F.col("file_id"), field_count().alias("_fields"), (errs[0] | errs[1] | errs[2]).alias("_date_err")]
-    aggs = [F.count("*").alias("n_rows"), F.max("_fields").alias("max_fields"),
-            F.count_if("_date_err").alias("date_error_rows")]
+    staged = with_clean_dates(joined)
+    cols = [F.col("file_id"), F.expr(field_count()).alias("_fields"), F.expr(date_error_flag()).alias("_date_err")]
+    aggs = ["count(*) AS n_rows", "max(_fields) AS max_fields", "count_if(_date_err) AS date_error_rows"]
     if mode == "parity":
-        cols += [cell_class(F.col(f)).alias(f"_c{k}") for k, f in enumerate(FIELD_COLUMNS, 1)]
+        cols += [F.expr(tokens.cell_class(f)).alias(f"_c{k}") for k, f in enumerate(FIELD_COLUMNS, 1)]
         for k in range(1, N + 1):
-            c = F.col(f"_c{k}")
-            aggs += [
-                F.count_if(c != 0).alias(f"nn{k}"),
-                F.count_if(c == 1).alias(f"int{k}"),
-                F.count_if((c == 1) | (c == 2)).alias(f"num{k}"),
-                F.count_if(c == 3).alias(f"bool{k}"),
-            ]
-        aggs.append(F.lit(0).cast("bigint").alias("uncastable_rows"))
+            aggs += [f"count_if(_c{k} != 0) AS nn{k}", f"count_if(_c{k} = 1) AS int{k}",
+                     f"count_if(_c{k} IN (1, 2)) AS num{k}", f"count_if(_c{k} = 3) AS bool{k}"]
+        aggs.append("CAST(0 AS BIGINT) AS uncastable_rows")
+    elif mode == "corrected":
+        cols.append(F.expr(f"coalesce({uncastable_flag()}, false)").alias("_uncastable"))
+        aggs.append("count_if(_uncastable) AS uncastable_rows")
     else:
-        cols.append(castability_errors().alias("_uncastable"))
-        aggs.append(F.count_if("_uncastable").alias("uncastable_rows"))
-    return joined.select(*cols).groupBy("file_id").agg(*aggs)
+        raise ValueError(f"unknown mode {mode!r}")
+    return staged.select(*cols).groupBy("file_id").agg(*[F.expr(a) for a in aggs])
 
 
 def with_inferred_types(files: DataFrame, profiles: DataFrame) -> DataFrame:
     """Files joined to their profiles, with ``t1..t15`` inferred types and ``bad_columns``.
 
     Files without rows get ``n_rows`` 0, so every position infers as object.
+    Without per-position counts (corrected profiles) ``bad_columns`` is empty.
     """
-    df = files.join(profiles, "file_id", "left")
-    n_rows = F.coalesce(F.col("n_rows"), F.lit(0))
-    cols = [n_rows.alias("n_rows_")]
-    for k in range(1, N + 1):
-        cnt = [F.coalesce(F.col(f"{p}{k}"), F.lit(0)) for p in ("nn", "int", "num", "bool")]
-        cols.append(inferred_type(n_rows, *cnt).alias(f"t{k}"))
-    df = df.select("*", *cols)
-    header = F.col("header")
-    width = header_width(header)
-    bad = [
-        F.when((F.lit(k) <= width) & (F.col(f"t{k}") != F.lit(REQUIRED_TYPES[k - 1])), F.element_at(header, k))
+    df = files.join(profiles, "file_id", "left").withColumn("n_rows_", F.expr("coalesce(n_rows, 0)"))
+    if "nn1" not in profiles.columns:
+        return df.withColumn("bad_columns", F.expr("CAST(array() AS ARRAY<STRING>)"))
+    types = [
+        F.expr(inferred_type("n_rows_", *[f"coalesce({p}{k}, 0)" for p in ("nn", "int", "num", "bool")])).alias(f"t{k}")
         for k in range(1, N + 1)
     ]
-    return df.withColumn("bad_columns", F.filter(F.array(*bad), lambda x: x.isNotNull()))
+    df = df.select("*", *types)
+    width = "(CASE WHEN header IS NULL THEN 0 ELSE size(header) END)"
+    bad = ", ".join(
+        f"CASE WHEN {k} <= {width} AND t{k} != {lit(REQUIRED_TYPES[k - 1])} THEN element_at(header, {k}) END"
+        for k in range(1, N + 1))
+    return df.withColumn("bad_columns", F.expr(f"filter(array({bad}), x -> x IS NOT NULL)"))
 
 
 def file_rules(df: DataFrame, mode: str = "parity") -> DataFrame:
@@ -143,19 +131,18 @@ def email_error_rows(joined: DataFrame) -> DataFrame:
     """Rows whose bound address is malformed, for files whose header has an exact ``email`` field."""
     return (
         joined.where(F.col("pos1") > 0)
-        .select("file_id", "row_no", F.col("email"), email_reason(F.col("email")).alias("reason"))
+        .select("file_id", "row_no", "email", F.expr(email_reason("email")).alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 
 
 def date_error_rows(joined: DataFrame) -> DataFrame:
     """One row per non-empty date cell that is not a valid report date."""
-    stack = F.explode(F.array(*[
-        F.struct(F.lit(h).alias("column_name"), F.col(c).alias("raw")) for h, c in zip(DATE_HEADERS, DATE_CELLS)
-    ]))
-    cells = joined.select("file_id", "row_no", stack.alias("cell")).select("file_id", "row_no", "cell.*")
-    value = null_if_marker(F.col("raw"))
-    return cells.where(value.isNotNull() & parse_date_lenient(value).isNull())
+    stack = ", ".join(f"named_struct('column_name', {lit(h)}, 'raw', {c})" for h, c in zip(DATE_HEADERS, DATE_CELLS))
+    cells = joined.select("file_id", "row_no", F.expr(f"inline(array({stack}))"))
+    cleaned = cells.withColumn("_v", F.expr(tokens.null_if_marker("raw")))
+    return (cleaned.where(F.expr(f"_v IS NOT NULL AND ({lenient_date('_v')}) IS NULL"))
+            .select("file_id", "row_no", "column_name", "raw"))
 
 
 def inferred_column_types(files: DataFrame, profiles: DataFrame, extra_profiles: DataFrame) -> DataFrame:
@@ -168,25 +155,18 @@ def inferred_column_types(files: DataFrame, profiles: DataFrame, extra_profiles:
     ).withColumn("position", (F.col("p0") + 1).cast("int"))
     extra = extra_profiles.withColumnRenamed("pos", "position")
     positions = positions.join(extra, ["file_id", "position"], "left")
-    beyond = inferred_type(
-        F.col("n_rows_"),
-        F.coalesce(F.col("nn"), F.lit(0)), F.coalesce(F.col("ints"), F.lit(0)),
-        F.coalesce(F.col("nums"), F.lit(0)), F.coalesce(F.col("bools"), F.lit(0)),
-    )
-    inferred = F.when(F.col("position") <= N, F.element_at(F.col("t"), F.col("position"))).otherwise(beyond)
+    beyond = inferred_type("n_rows_", "coalesce(nn, 0)", "coalesce(ints, 0)", "coalesce(nums, 0)", "coalesce(bools, 0)")
+    inferred = F.expr(f"CASE WHEN position <= {N} THEN element_at(t, position) ELSE {beyond} END")
     return positions.select("file_id", "position", "column_name", inferred.alias("inferred_type"))
 
 
 def extra_field_profiles(rows: DataFrame) -> DataFrame:
     """Cell-class counts for fields beyond the 15th, per file and 1-based position."""
     ex = rows.where(F.size("extra") > 0).select("file_id", F.posexplode("extra").alias("p0", "v"))
-    v = F.col("v")
-    return ex.groupBy("file_id", (F.col("p0") + N + 1).cast("int").alias("pos")).agg(
-        F.count_if(~is_reader_null(v)).alias("nn"),
-        F.count_if(is_integer(v)).alias("ints"),
-        F.count_if(is_number(v)).alias("nums"),
-        F.count_if(is_bool(v)).alias("bools"),
-    )
+    classed = ex.select("file_id", (F.col("p0") + N + 1).cast("int").alias("pos"), F.expr(tokens.cell_class("v")).alias("_c"))
+    return classed.groupBy("file_id", "pos").agg(
+        F.expr("count_if(_c != 0) AS nn"), F.expr("count_if(_c = 1) AS ints"),
+        F.expr("count_if(_c IN (1, 2)) AS nums"), F.expr("count_if(_c = 3) AS bools"))
 
 
 def validation_table(file_results: DataFrame, email_errors: DataFrame) -> DataFrame:

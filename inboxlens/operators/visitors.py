@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inboxlens.functions.dates import earliest, latest, parse_date_lenient
+from inboxlens.functions.dates import lenient_date
 from inboxlens.functions.emails import email_reason
 
 VISITOR_COLUMNS = ("email", "first_visit", "last_visit", "total_visits", "year_visits", "month_visits")
@@ -27,16 +27,16 @@ def lenient_times(bound: DataFrame) -> DataFrame:
     """Bound rows with ``sent_at``, ``opened_at``, ``clicked_at`` parsed leniently (bad → NULL)."""
     return bound.select(
         "*",
-        parse_date_lenient(F.col("fecha_envio")).alias("sent_at"),
-        parse_date_lenient(F.col("fecha_open")).alias("opened_at"),
-        parse_date_lenient(F.col("fecha_click")).alias("clicked_at"),
+        F.expr(lenient_date("fecha_envio")).alias("sent_at"),
+        F.expr(lenient_date("fecha_open")).alias("opened_at"),
+        F.expr(lenient_date("fecha_click")).alias("clicked_at"),
     )
 
 
 def with_time_span(timed: DataFrame) -> DataFrame:
     """Add each row's ``earliest`` and ``latest`` activity time (NULLs skipped)."""
-    times = [F.col("sent_at"), F.col("opened_at"), F.col("clicked_at")]
-    return timed.withColumn("earliest", earliest(*times)).withColumn("latest", latest(*times))
+    return timed.select("*", F.expr("least(sent_at, opened_at, clicked_at)").alias("earliest"),
+                        F.expr("greatest(sent_at, opened_at, clicked_at)").alias("latest"))
 
 
 def visit_rows(bound: DataFrame, mode: str = "parity", undeliverable_domains: DataFrame | None = None) -> DataFrame:
@@ -46,7 +46,7 @@ def visit_rows(bound: DataFrame, mode: str = "parity", undeliverable_domains: Da
     When ``undeliverable_domains`` (one ``domain`` column, lower case) is given,
     addresses at those domains are dropped as well.
     """
-    rows = with_time_span(lenient_times(bound)).where(email_reason(F.col("email")).isNull())
+    rows = with_time_span(lenient_times(bound)).where(F.expr(f"({email_reason('email')}) IS NULL"))
     if undeliverable_domains is not None:
         rows = rows.withColumn("_domain", F.lower(F.substring_index("email", "@", -1)))
         rows = rows.join(undeliverable_domains.withColumnRenamed("domain", "_domain"), "_domain", "left_anti")
@@ -118,3 +118,32 @@ def combine_per_file(per_file: DataFrame) -> DataFrame:
         F.sum("year_visits").alias("year_visits"),
         F.sum("month_visits").alias("month_visits"),
     )
+
+
+def visitors_by_joins(visits: DataFrame, as_of: dt.date, order: list[str]) -> DataFrame:
+    """The same per-address measures computed the long way, step by step.
+
+    Total, year and month counts are three grouped counts left-joined onto
+    the rows (missing counts become 0); each row then gets its address's
+    earliest and latest time from windows, and the last row per address in
+    ``order`` is kept.  :func:`build_visitors` fuses all of this into one
+    aggregate; this form exists to check it and costs three extra shuffles.
+    """
+    from pyspark.sql import Window
+
+    sent = F.col("sent_at")
+    totals = visits.groupBy("email").agg(F.count("*").alias("total_visits"))
+    year = visits.where(in_year(sent, as_of)).groupBy("email").agg(F.count("*").alias("year_visits"))
+    month = visits.where(in_month(sent, as_of, "parity")).groupBy("email").agg(F.count("*").alias("month_visits"))
+    rows = (visits.select("email", "earliest", "latest", *order)
+            .join(totals, "email", "left").join(year, "email", "left").join(month, "email", "left")
+            .fillna(0, ["year_visits", "month_visits"]))
+    per_address = Window.partitionBy("email")
+    spanned = rows.select(
+        "*",
+        F.min("earliest").over(per_address).alias("first_visit"),
+        F.max("latest").over(per_address).alias("last_visit"),
+    )
+    last = keep_last_per_address(spanned, order, ["first_visit", "last_visit", "total_visits", "year_visits",
+                                                  "month_visits"])
+    return last.select(*VISITOR_COLUMNS)

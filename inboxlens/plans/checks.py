@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.contract import CELL_COLUMNS
-from inboxlens.functions.emails import email_domain, email_reason
+from inboxlens.functions.emails import email_domain_col, email_reason_col
 from inboxlens.operators import binding, cleaning, validation
 from inboxlens.operators.state import canonical_email
 from inboxlens.operators.visitors import lenient_times, with_time_span
@@ -56,9 +56,10 @@ def date_errors(spark: SparkSession, root: str) -> DataFrame:
 def _validate(spark: SparkSession, root: str, mode: str) -> DataFrame:
     ctx = _all_files(spark, root, mode)
     wh = Warehouse(spark, new_output_dir(spark, f"validation-{mode}"))
-    wh.write_run(ctx.validation, "errors", 1)
+    ctx.freeze_verdicts()
+    errors = wh.write_run(ctx.validation, "errors", 1)
     wh.write_run(ctx.accepted_files.select("file_id", "file_name"), "accepted_files", 1)
-    return wh.read("errors").drop("run_id")
+    return errors
 
 
 def validate_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -95,15 +96,15 @@ def duplicate_report_rows(spark: SparkSession, root: str) -> DataFrame:
 def email_syntax_check(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct address string with the reason it is malformed (NULL when well formed)."""
     emails = load_tables(spark, root).rows.select("email").distinct()
-    return emails.select("email", email_reason(F.col("email")).alias("reason"))
+    return emails.select("email", email_reason_col("email").alias("reason"))
 
 
 def email_domain_check(spark: SparkSession, root: str) -> DataFrame:
     """Well-formed distinct addresses, their domain and whether that domain accepts mail."""
     ctx = _all_files(spark, root)
-    emails = ctx.tables.rows.select("email").distinct().where(email_reason(F.col("email")).isNull())
+    emails = ctx.tables.rows.select("email").distinct().where(email_reason_col("email").isNull())
     bad = ctx.undeliverable_domains().withColumn("_bad", F.lit(True))
-    return (emails.withColumn("domain", email_domain(F.col("email")))
+    return (emails.withColumn("domain", email_domain_col("email"))
             .join(bad, "domain", "left")
             .select("email", "domain", F.col("_bad").isNull().alias("deliverable")))
 

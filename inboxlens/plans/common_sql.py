@@ -38,8 +38,9 @@ DOMAIN_RE = r"'([\p{L}0-9]([\p{L}0-9-]{0,61}[\p{L}0-9])?\.)+([\p{L}0-9][\p{L}0-9
 
 def date_sql(c: str) -> str:
     """Lenient report date of expression ``c``."""
-    return (f"(CASE WHEN regexp_full_match({c}, {DATE_RE}) "
-            f"THEN try_strptime(regexp_replace({c}, '\\s+', ' ', 'g'), '%d/%m/%Y %H:%M') END)")
+    parsed = f"try_strptime(regexp_replace({c}, '\\s+', ' ', 'g'), '%d/%m/%Y %H:%M')"
+    return (f"(CASE WHEN regexp_full_match({c}, {DATE_RE}) AND NOT regexp_full_match({c}, '.*/0000\\s.*') "
+            f"THEN {parsed} END)")
 
 
 def clean_sql(c: str) -> str:
@@ -119,6 +120,37 @@ _CAST_BAD = (
 )
 
 
+_TEXT = {"email": "email", "badmail": "badmail", "baja": "unsubscribed", "links": "links", "ips": "ips",
+         "navegadores": "browsers", "plataformas": "platforms"}
+_INTS = {"opens": "opens", "opens_virales": "viral_opens", "clicks": "clicks", "clicks_virales": "viral_clicks"}
+_DATES = {"fecha_envio": "sent_at", "fecha_open": "opened_at", "fecha_click": "clicked_at"}
+LIMITS = {"email": 100, "badmail": 20, "unsubscribed": 2, "links": 25, "ips": 50, "browsers": 100, "platforms": 100}
+
+_CLEAN_SELECT = ",\n    ".join(
+    [f"{clean_sql('b_' + c)} AS {n}" for c, n in _TEXT.items()]
+    + [f"coalesce(TRY_CAST({clean_sql('b_jyv')} AS DOUBLE), 0.0) AS jyv"]
+    + [f"coalesce(TRY_CAST({clean_sql('b_' + c)} AS BIGINT), 0) AS {n}" for c, n in _INTS.items()]
+    + [f"{date_sql(clean_sql('b_' + c))} AS {n}" for c, n in _DATES.items()]
+)
+
+
+def violation_items() -> list[tuple[str, str, str, str]]:
+    """(column, rule, condition, length expression) of every statistics-table limit, on bound cells."""
+    items = [("email", "not_null", f"{clean_sql('b_email')} IS NULL", "NULL")]
+    inverse = {v: k for k, v in _TEXT.items()}
+    for name, limit in LIMITS.items():
+        expr = f"length({clean_sql('b_' + inverse[name])})"
+        items.append((name, "too_long", f"coalesce({expr} > {limit}, false)", expr))
+    for cell, name in _INTS.items():
+        wide = f"TRY_CAST({clean_sql('b_' + cell)} AS HUGEINT)"
+        items.append((name, "out_of_range",
+                      f"coalesce({wide} NOT BETWEEN -2147483648 AND 2147483647, false)", "NULL"))
+    return items
+
+
+_VIOLATION = "(" + " OR ".join(cond for _, _, cond, _ in violation_items()) + ")"
+
+
 def load_ctes(mode: str = "parity", candidates: str = "discovered") -> str:
     """The shared chain, ending with ``accepted_rows``; ``candidates`` names the deliveries validated."""
     if mode == "parity":
@@ -188,7 +220,29 @@ verdict AS (
 accepted_files AS (SELECT * FROM verdict WHERE len(rules) = 0),
 accepted_rows AS (
   SELECT b.* FROM bound b JOIN accepted_files a USING (file_id)
-)"""
+),
+shaped_all AS (
+  SELECT file_id, coalesce(len(header), 0) AS header_fields,
+    {_POSITIONS}
+  FROM discovered
+),
+bound_all AS (
+  SELECT r.*, s.header_fields, s.p1,
+    {_BOUND}
+  FROM report_rows r JOIN shaped_all s USING (file_id)
+),
+decisions AS (
+  SELECT m.file_id, m.file_name, m.fetched_on, m.size_bytes, m.duplicate_of,
+    (m.duplicate_of IS NULL AND coalesce(len(v.rules) = 0, false)) AS accepted
+  FROM candidate_marked m LEFT JOIN verdict v USING (file_id)
+),
+stats_raw AS (
+  SELECT file_id, row_no,
+    {_CLEAN_SELECT},
+    {_VIOLATION} AS violates
+  FROM accepted_rows
+),
+stats AS (SELECT * EXCLUDE (violates) FROM stats_raw WHERE NOT violates)"""
 
 
 VISITS_CTE = f""",

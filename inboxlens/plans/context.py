@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inboxlens.contract import DEFAULT_AS_OF
@@ -134,6 +134,3 @@ def with_fetch_day(ctx: LoadContext, df: DataFrame, column: str = "fetched_on")
     days = ctx.per_file(ctx.candidates.select("file_id", F.col("fetched_on").alias(column)))
     return df.join(days, "file_id", "inner")
 
-
-def lit_date(d: dt.date) -> Column:
-    return F.lit(d).cast("date")

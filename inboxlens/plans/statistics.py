@@ -65,8 +65,7 @@ def load_statistics(spark: SparkSession, root: str, run_id: int = 1) -> DataFram
     ctx = _accepted(spark, root)
     wh = Warehouse(spark, new_output_dir(spark, "statistics"))
     wh.write_run(constraint_error_rows(ctx), "errors", run_id)
-    wh.write_run(statistics_rows(ctx).select(*STATISTICS_COLUMNS), "statistics", run_id)
-    return wh.read("statistics").drop("run_id")
+    return wh.write_run(statistics_rows(ctx).select(*STATISTICS_COLUMNS), "statistics", run_id)
 
 
 def assign_audit_columns(spark: SparkSession, root: str, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:

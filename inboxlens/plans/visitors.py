@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inboxlens.contract import DEFAULT_AS_OF, DEFAULT_RUN_TIME
-from inboxlens.functions.emails import email_domain
+from inboxlens.functions.emails import email_domain_col
 from inboxlens.operators import manifest, state, visitors
 from inboxlens.plans.context import LoadContext
 from inboxlens.sources.tables import load_tables
@@ -99,7 +99,7 @@ def top_visitors(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
 def visitors_by_domain(spark: SparkSession, root: str) -> DataFrame:
     """Visitors, visits and addresses active this year, per lower-cased recipient domain."""
     v = build_visitors(spark, root)
-    return v.groupBy(email_domain(F.col("email")).alias("domain")).agg(
+    return v.groupBy(email_domain_col("email").alias("domain")).agg(
         F.count("*").alias("visitors"),
         F.sum("total_visits").alias("total_visits"),
         F.count_if(F.col("year_visits") > 0).alias("active_2025"),
@@ -133,8 +133,7 @@ def lookup_visitor_state(spark: SparkSession, root: str, as_of: dt.date = DEFAUL
 
 def _write_snapshot(spark: SparkSession, merged: DataFrame, label: str) -> DataFrame:
     wh = Warehouse(spark, new_output_dir(spark, label))
-    wh.write_run(merged.select(*state.STATE_COLUMNS), "visitors", 1)
-    return wh.snapshot(1)
+    return wh.write_run(merged.select(*state.STATE_COLUMNS), "visitors", 1)
 
 
 def upsert_visitors(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,

@@ -27,10 +27,15 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "inboxlens",
+def build_session(master: str | None = "local[*]", app: str = "inboxlens",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs assume (UTC, ANSI, adaptive execution)."""
-    builder = SparkSession.builder.master(master).appName(app)
+    """A session with the settings the jobs assume (UTC, ANSI, adaptive execution).
+
+    ``master=None`` leaves the master to the launcher (``spark-submit``).
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
     if shuffle_partitions is not None:

@@ -77,6 +77,22 @@ class ReportTables:
     def domains(self) -> DataFrame:
         return self.table("mail_domains")
 
+    def restricted_to(self, files: DataFrame) -> "ReportTables":
+        """The same tables with ``report_rows`` limited to the id range of ``files``.
+
+        A daily run reads only its new files' lines, but a join alone cannot
+        skip the history stored before them.  The range filter on
+        ``file_id`` is pushed into the Parquet scan, whose row-group
+        statistics then skip the stored lines of older files; the join still
+        selects the exact files.  Only two scalars cross to the driver.
+        """
+        lo, hi = files.agg(F.min("file_id"), F.max("file_id")).first()
+        out = ReportTables(self.spark, self.root)
+        out._cache.update({k: v for k, v in self._cache.items() if not k.startswith("_")})
+        rows = self.table("report_rows")
+        out._cache["report_rows"] = rows.where(F.col("file_id").between(lo, hi)) if lo is not None else rows.limit(0)
+        return out
+
     def files_fit_broadcast(self) -> bool:
         """Whether per-file tables are small enough to broadcast.
 
