@@ -169,14 +169,40 @@ def extra_field_profiles(rows: DataFrame) -> DataFrame:
         F.expr("count_if(_c IN (1, 2)) AS nums"), F.expr("count_if(_c = 3) AS bools"))
 
 
+def rule_message(rule: str) -> str:
+    """SQL for a readable message of a file-level rule, from the per-file verdict row's columns."""
+    messages = {
+        "empty_file": "'the file is empty or has no header'",
+        "column_count": "format_string('the header has %d fields, not 15', size(header))",
+        "missing_columns": "concat('missing columns: ', array_join(filter(array({names}), n -> NOT "
+                           "array_contains(header, n)), ', '))",
+        "column_types": "CASE WHEN size(bad_columns) > 0 "
+                        "THEN concat('column types differ from the layout: ', array_join(bad_columns, ', ')) "
+                        "ELSE format_string('%d lines have a number that does not cast to its column type', "
+                        "uncastable_rows) END",
+        "ragged_row": "format_string('a line has %d fields, more than the header', max_fields)",
+        "date_format": "format_string('%d lines have a date that is not day/month/year hour:minute', "
+                       "date_error_rows)",
+        "column_order": "'the contract columns are out of order'",
+    }
+    names = ", ".join(lit(n) for n in CONTRACT_NAMES)
+    return messages[rule].replace("{names}", names)
+
+
 def validation_table(file_results: DataFrame, email_errors: DataFrame) -> DataFrame:
-    """File-level errors (row_no NULL) and address errors, each with its file's verdict."""
+    """File-level errors (row_no NULL) and address errors, each with its file's verdict and a message."""
     verdict = file_results.select("file_id", "file_name", "accepted")
+    branches = " ".join(f"WHEN {lit(r)} THEN {rule_message(r)}" for r in FILE_RULES_CORRECTED)
     file_level = file_results.select(
-        "file_id", "file_name", F.lit(None).cast("bigint").alias("row_no"),
-        F.explode("rules").alias("rule"), "accepted",
+        "file_id", "file_name", "header", "bad_columns", "max_fields", "date_error_rows", "uncastable_rows",
+        "accepted", F.explode("rules").alias("rule"),
+    ).select(
+        "file_id", "file_name", F.lit(None).cast("bigint").alias("row_no"), "rule", "accepted",
+        F.expr(f"CASE rule {branches} END").alias("message"),
     )
     row_level = email_errors.join(verdict, "file_id", "inner").select(
-        "file_id", "file_name", "row_no", F.lit("email").alias("rule"), "accepted"
+        "file_id", "file_name", "row_no", F.lit("email").alias("rule"), "accepted",
+        F.format_string("line %d: address is %s (%s)", F.col("row_no"), F.col("reason"), F.col("email"))
+        .alias("message"),
     )
     return file_level.unionByName(row_level)

@@ -59,7 +59,7 @@ def _validate(spark: SparkSession, root: str, mode: str) -> DataFrame:
     ctx.freeze_verdicts()
     errors = wh.write_run(ctx.validation, "errors", 1)
     wh.write_run(ctx.accepted_files.select("file_id", "file_name"), "accepted_files", 1)
-    return errors
+    return errors.select("file_id", "file_name", "row_no", "rule", "accepted")
 
 
 def validate_reports(spark: SparkSession, root: str) -> DataFrame:

@@ -54,7 +54,7 @@ def constraint_error_rows(ctx: LoadContext) -> DataFrame:
     names = ctx.per_file(ctx.accepted_files.select("file_id", "file_name"))
     return v.join(names, "file_id", "inner").select(
         "file_id", "file_name", "row_no", F.lit("constraint").alias("rule"), F.lit(True).alias("accepted"),
-        F.concat_ws(" ", F.col("column"), F.col("rule")).alias("detail"))
+        F.format_string("line %d: %s breaks %s", F.col("row_no"), F.col("column"), F.col("rule")).alias("message"))
 
 
 def load_statistics(spark: SparkSession, root: str, run_id: int = 1) -> DataFrame:

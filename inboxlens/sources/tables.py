@@ -19,6 +19,8 @@ TABLE_NAMES = ("report_files", "report_rows", "visitor_state", "load_ledger", "m
 
 # A per-file table is broadcast only when the file manifest has at most this many rows.
 BROADCAST_FILE_LIMIT = 2_000_000
+# A line table stored in fewer bytes than this is re-spread over the session's cores.
+REBALANCE_BYTES = 1 << 30
 # The domain table is broadcast only below this many rows.
 BROADCAST_DOMAIN_LIMIT = 1_000_000
 
@@ -52,19 +54,28 @@ class ReportTables:
 
         Parquet splits by row group, so a table written as one large row group
         scans in a single task and every per-row check would run on one core.
-        When the scan has fewer splits than the session's parallelism, the
-        lines are hash-partitioned on (file_id, row_no): unique per line, so
-        no file or address can skew it, and deterministic for task retries.
-        With many splits, as at scale, the scan is used as it is.
+        A line table stored in under ``REBALANCE_BYTES`` is hash-partitioned on
+        (file_id, row_no) to the session's parallelism: unique per line, so no
+        file or address can skew it, and deterministic for task retries; at
+        that size the shuffle is cheap.  A larger table is used as scanned,
+        its row groups giving the parallelism.
         """
         if "_rows" not in self._cache:
             rows = self.table("report_rows")
-            target = self.spark.sparkContext.defaultParallelism
-            if rows.rdd.getNumPartitions() * 2 <= target:
-                rows = rows.repartition(target, "file_id", "row_no")
+            if self._stored_bytes("report_rows") <= REBALANCE_BYTES:
+                rows = rows.repartition(self.spark.sparkContext.defaultParallelism, "file_id", "row_no")
             self._cache["_rows"] = rows
         return self._cache["_rows"]
 
+    def _stored_bytes(self, name: str) -> int:
+        """Bytes stored under a table's folder (a metadata call); 0 for tables given as DataFrames."""
+        if not self.root:
+            return 0
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(table_path(self.root, name))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.getContentSummary(path).getLength() if fs.exists(path) else 0
+
     @property
     def state(self) -> DataFrame:
         return self.table("visitor_state")
@@ -77,16 +88,17 @@ class ReportTables:
     def domains(self) -> DataFrame:
         return self.table("mail_domains")
 
-    def restricted_to(self, files: DataFrame) -> "ReportTables":
+    def restricted_to(self, files: DataFrame, id_range: tuple | None = None) -> "ReportTables":
         """The same tables with ``report_rows`` limited to the id range of ``files``.
 
         A daily run reads only its new files' lines, but a join alone cannot
         skip the history stored before them.  The range filter on
         ``file_id`` is pushed into the Parquet scan, whose row-group
         statistics then skip the stored lines of older files; the join still
-        selects the exact files.  Only two scalars cross to the driver.
+        selects the exact files.  Only two scalars cross to the driver
+        (``id_range`` passes them when already known).
         """
-        lo, hi = files.agg(F.min("file_id"), F.max("file_id")).first()
+        lo, hi = id_range if id_range is not None else files.agg(F.min("file_id"), F.max("file_id")).first()
         out = ReportTables(self.spark, self.root)
         out._cache.update({k: v for k, v in self._cache.items() if not k.startswith("_")})
         rows = self.table("report_rows")
