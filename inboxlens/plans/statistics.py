@@ -63,6 +63,7 @@ def load_statistics(spark: SparkSession, root: str, run_id: int = 1) -> DataFram
     Returns the statistics rows as written.
     """
     ctx = _accepted(spark, root)
+    ctx.freeze_verdicts()
     wh = Warehouse(spark, new_output_dir(spark, "statistics"))
     wh.write_run(constraint_error_rows(ctx), "errors", run_id)
     return wh.write_run(statistics_rows(ctx).select(*STATISTICS_COLUMNS), "statistics", run_id)
@@ -83,6 +84,7 @@ def run_summary(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF)
         F.count("*").alias("files_found"), F.count_if("accepted").alias("files_valid")).first()
     seconds = max(time.time() - started, 1e-6)
     wh = Warehouse(spark, new_output_dir(spark, "run-summary"))
-    row = (1, as_of, None, counts["files_found"], counts["files_valid"], None, None, None, None, None, seconds)
+    row = (1, as_of, None, counts["files_found"], counts["files_valid"], None, None, None, None, None, seconds,
+           None, None)
     wh.write_runs(spark.createDataFrame([row], RUN_LOG_SCHEMA), "run_log")
     return wh.run_log().select("files_found", "files_valid", "seconds")

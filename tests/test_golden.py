@@ -53,6 +53,10 @@ def test_parity_runs(spark, golden_root):
     assert v2["bob@mail.mx"] == v1["bob@mail.mx"] and v2["eva@mail.mx"] == v1["eva@mail.mx"]
     assert (third.files_found, third.files_valid, third.changed_visitors) == (0, 0, 0)
     assert v3 == v2
+    stats = wh.committed("statistics").select("id", "created_at").collect()
+    assert len(stats) == 7 and len({r["id"] for r in stats}) == 7
+    error_ids = [r["id"] for r in wh.committed("errors").collect()]
+    assert len(error_ids) == len(set(error_ids))
 
 
 def test_corrected_runs(spark, golden_root):
