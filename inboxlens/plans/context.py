@@ -119,8 +119,10 @@ class LoadContext:
     def visits(self, undeliverable: DataFrame | None = None) -> DataFrame:
         return visit_rows(self.accepted_bound, self.mode, undeliverable)
 
-    def visitors(self, as_of: dt.date = DEFAULT_AS_OF, by: tuple[str, ...] = ()) -> DataFrame:
-        return build_visitors(self.visits(), as_of, self.mode, by)
+    def visitors(self, as_of: dt.date = DEFAULT_AS_OF, by: tuple[str, ...] = (), check_domains: bool = False) -> DataFrame:
+        """Per-address totals; with ``check_domains`` addresses at undeliverable domains are left out too."""
+        undeliverable = self.undeliverable_domains() if check_domains else None
+        return build_visitors(self.visits(undeliverable), as_of, self.mode, by)
 
     def undeliverable_domains(self) -> DataFrame:
         """Lower-cased domains listed as not accepting mail (any listing of that domain says so)."""

@@ -23,13 +23,17 @@ from inboxlens.session import new_output_dir
 VISITOR_COLUMNS = list(visitors.VISITOR_COLUMNS)
 
 
-def build_visitors(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def build_visitors(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
+                   check_domains: bool = False) -> DataFrame:
     """For each valid address: first and last activity, total, this-year and this-month visits.
 
     Rows of accepted files, bound by header, dates parsed leniently; addresses
-    that fail the syntax check are left out; grouping is by the exact string.
+    that fail the syntax check are left out (and, with ``check_domains``,
+    addresses at domains listed as not accepting mail); grouping is by the
+    exact string.
     """
-    return LoadContext(load_tables(spark, root), "parity").visitors(as_of).select(*VISITOR_COLUMNS)
+    ctx = LoadContext(load_tables(spark, root), "parity")
+    return ctx.visitors(as_of, check_domains=check_domains).select(*VISITOR_COLUMNS)
 
 
 def build_visitors_corrected(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

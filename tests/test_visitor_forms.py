@@ -44,3 +44,13 @@ def test_month_count_differs_by_mode(spark):
     parity = build_visitors(rows, dt.date(2025, 12, 31), "parity").first()
     corrected = build_visitors(rows, dt.date(2025, 12, 31), "corrected").first()
     assert (parity.month_visits, corrected.month_visits) == (1, 0)
+
+
+def test_domain_check_drops_undeliverable_addresses(spark):
+    root = data_dir("sf0.01")
+    from inboxlens.plans import checks, visitors as visitor_jobs
+    plain = {r.email for r in visitor_jobs.build_visitors(spark, root).collect()}
+    checked = {r.email for r in visitor_jobs.build_visitors(spark, root, check_domains=True).collect()}
+    undeliverable = {r.email for r in checks.email_domain_check(spark, root).where("NOT deliverable").collect()}
+    assert checked == plain - undeliverable
+    assert undeliverable & plain
