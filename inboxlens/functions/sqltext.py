@@ -20,3 +20,15 @@ def in_list(values) -> str:
 
 def ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
+
+
+def wall_clock(ts) -> "Column":
+    """A ``timestamp_ntz`` literal of a naive datetime, independent of any time zone.
+
+    ``F.lit(datetime)`` builds a zoned timestamp from the Python process's
+    local zone, which a cast then reads in the session's zone; going through
+    ISO text avoids both.
+    """
+    from pyspark.sql import functions as F
+
+    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")

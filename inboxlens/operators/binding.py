@@ -45,8 +45,9 @@ def positional_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def join_rows_to_files(rows: DataFrame, files: DataFrame, broadcast_files: bool) -> DataFrame:
-    """Each row with its file's header shape and bound cells.
+def join_rows_to_files(rows: DataFrame, files: DataFrame, broadcast_files: bool,
+                       columns: tuple[str, ...] = CELL_COLUMNS) -> DataFrame:
+    """Each row with its file's header shape and the bound cells of ``columns``.
 
     ``files`` is any manifest subset (for example only accepted files); rows of
     other files drop out in the join.
@@ -57,7 +58,7 @@ def join_rows_to_files(rows: DataFrame, files: DataFrame, broadcast_files: bool)
     if broadcast_files:
         shaped = F.broadcast(shaped)
     joined = positional_rows(rows).join(shaped, "file_id", "inner")
-    bound = [F.expr(field_at(f"pos{k}")).alias(name) for k, name in enumerate(CELL_COLUMNS, 1)]
+    bound = [F.expr(field_at(f"pos{k}")).alias(name) for k, name in enumerate(CELL_COLUMNS, 1) if name in columns]
     return joined.select("*", *bound)
 
 

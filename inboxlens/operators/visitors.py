@@ -1,9 +1,10 @@
 """Per-address visitor measures: first and last activity and visit counts.
 
-A visit is a report row, opened or not.  Everything the reference computes
-with three grouped counts, three joins, two windows and a de-duplication is one
-``groupBy(email)`` here: a single exchange with map-side partial aggregation,
-so a seed address on a tenth of all rows costs one buffer per task.
+A visit is a report row, opened or not.  Computed step by step these measures
+take three grouped counts, three joins, two windows and a de-duplication
+(:func:`visitors_by_joins`); :func:`build_visitors` is one ``groupBy(email)``:
+a single exchange with map-side partial aggregation, so a seed address on a
+tenth of all rows costs one buffer per task.
 
 Modes: ``parity`` groups by the exact address string and counts the month
 number of any year; ``corrected`` groups by the lower-cased address and counts

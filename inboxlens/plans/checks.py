@@ -76,6 +76,20 @@ def validate_reports_corrected(spark: SparkSession, root: str) -> DataFrame:
     return _validate(spark, root, "corrected")
 
 
+def error_log(spark: SparkSession, root: str) -> DataFrame:
+    """The error table a load writes: layout, address and column-limit errors, each with a message.
+
+    Covers every first delivery; column-limit rows come from accepted files,
+    whose refused lines are kept out of the statistics table.
+    """
+    from inboxlens.plans.statistics import constraint_error_rows
+
+    ctx = _all_files(spark, root)
+    ctx.freeze_verdicts()
+    return ctx.validation.unionByName(constraint_error_rows(ctx)).select(
+        "file_id", "file_name", "row_no", "rule", "message")
+
+
 def errors_by_rule_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per fetch day and rule: error rows and distinct files."""
     ctx = _all_files(spark, root)

@@ -14,12 +14,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inboxlens.contract import DEFAULT_AS_OF
+from inboxlens.contract import CELL_COLUMNS, DATE_CELLS, DEFAULT_AS_OF, INT_CELLS
 from inboxlens.operators import binding, manifest, validation
 from inboxlens.operators.visitors import build_visitors, visit_rows
+from inboxlens.session import work_dir
 from inboxlens.sources.tables import ReportTables
 
 
+# Bound cells the validation reads: the address, the dates and the numeric cells.
+VALIDATED_CELLS = ("email", "jyv", *DATE_CELLS, *INT_CELLS)
+
+
 class LoadContext:
     """One load over a set of candidate deliveries.
 
@@ -58,12 +63,13 @@ class LoadContext:
         """One delivery per identity: the files that are validated."""
         return self.marked.where(F.col("duplicate_of").isNull()).drop("duplicate_of")
 
-    def bind(self, files: DataFrame) -> DataFrame:
-        return binding.join_rows_to_files(self.tables.rows, files, self.tables.files_fit_broadcast())
+    def bind(self, files: DataFrame, columns: tuple[str, ...] = CELL_COLUMNS) -> DataFrame:
+        return binding.join_rows_to_files(self.tables.rows, files, self.tables.files_fit_broadcast(), columns)
 
     @cached_property
     def joined_firsts(self) -> DataFrame:
-        return self.bind(self.firsts)
+        """Rows of the validated files with the cells validation reads bound by name."""
+        return self.bind(self.firsts, VALIDATED_CELLS)
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -82,6 +88,7 @@ class LoadContext:
         that depends on them (errors, statistics, visitors) would profile the
         rows again.  Call before reading any dependent property.
         """
+        work_dir(self.spark)
         frozen = self.file_results.checkpoint(eager=True)
         self.__dict__["file_results"] = frozen
         return frozen

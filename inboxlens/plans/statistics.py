@@ -15,6 +15,7 @@ from inboxlens.plans.context import LoadContext
 from inboxlens.sources.tables import load_tables
 from inboxlens.sources.warehouse import RUN_LOG_SCHEMA, Warehouse
 from inboxlens.session import new_output_dir
+from inboxlens.functions.sqltext import wall_clock
 
 STATISTICS_COLUMNS = ["file_id", "row_no", *CLEAN_NAMES]
 
@@ -72,7 +73,7 @@ def load_statistics(spark: SparkSession, root: str, run_id: int = 1) -> DataFram
 def assign_audit_columns(spark: SparkSession, root: str, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Surrogate ids 1..n and load times for the loaded statistics rows, as column defaults would."""
     rows = statistics_rows(_accepted(spark, root)).select("file_id", "row_no")
-    ts = F.lit(run_time).cast("timestamp_ntz")
+    ts = wall_clock(run_time)
     return dense_ids(rows).select("file_id", "row_no", "id", ts.alias("created_at"), ts.alias("updated_at"))
 
 

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 TABLE_NAMES = ("report_files", "report_rows", "visitor_state", "load_ledger", "mail_domains")
 
-# A per-file table is broadcast only when the file manifest has at most this many rows.
-BROADCAST_FILE_LIMIT = 2_000_000
+# A per-file table is broadcast only when the file manifest has at most this many rows.  The
+# broadcast per-file tables are narrow (file id and a few numbers or a name, under ~100 bytes a
+# file), so this keeps a broadcast under ~50 MB; beyond it the joins shuffle.
+BROADCAST_FILE_LIMIT = 500_000
 # A line table stored in fewer bytes than this is re-spread over the session's cores.
 REBALANCE_BYTES = 1 << 30
 # The domain table is broadcast only below this many rows.

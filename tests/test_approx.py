@@ -37,7 +37,7 @@ def test_open_delay_quantiles_close_to_exact(spark, folder):
     for r in approx.approx_open_delay_quantiles(spark, root).collect():
         q, est = r.quantile, r.approx_minutes
         lo, hi = exact(max(q - 0.01, 0.0)), exact(min(q + 0.01, 1.0))
-        assert lo <= est <= hi or abs(est - exact(q)) <= 0.1 * exact(q)
+        assert lo <= est <= hi and abs(est - exact(q)) <= 0.1 * exact(q)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
