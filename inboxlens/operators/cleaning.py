@@ -70,6 +70,11 @@ def _violations_sql() -> str:
 def clean_rows(bound: DataFrame) -> DataFrame:
     """Bound rows → cleaned, typed and renamed, plus ``violations``: (column, rule, length) structs."""
     norm = normalize_nulls(bound)
+    return norm.select(*KEY, *_typed_columns(), F.expr(_violations_sql()).alias("violations"))
+
+
+def _typed_columns() -> list:
+    """The cleaned columns, typed and renamed, over normalized cells."""
     typed = []
     for cell, clean in CLEAN_OF.items():
         if cell == "jyv":
@@ -81,14 +86,25 @@ def clean_rows(bound: DataFrame) -> DataFrame:
         else:
             expr = cell
         typed.append(F.expr(expr).alias(clean))
-    return norm.select(*KEY, *typed, F.expr(_violations_sql()).alias("violations"))
+    return typed
 
 
 def loadable(cleaned: DataFrame) -> DataFrame:
-    """Rows the statistics table accepts."""
+    """Rows the statistics table accepts, from :func:`clean_rows` output."""
     return cleaned.where(F.size("violations") == 0).drop("violations")
 
 
+def loadable_rows(bound: DataFrame) -> DataFrame:
+    """Bound rows → the cleaned, typed rows the statistics table accepts.
+
+    The same result as ``loadable(clean_rows(bound))``, judged by one boolean
+    condition instead of building each row's list of violations.
+    """
+    norm = normalize_nulls(bound)
+    ok = " AND ".join(f"NOT ({cond})" for _, _, cond, _ in _violation_items())
+    return norm.where(F.expr(ok)).select(*KEY, *_typed_columns())
+
+
 def constraint_violations(bound: DataFrame) -> DataFrame:
     """One row per (row, column) whose cleaned value breaks a column limit.
 

@@ -26,7 +26,7 @@ def _accepted(spark: SparkSession, root: str) -> LoadContext:
 
 def statistics_rows(ctx: LoadContext) -> DataFrame:
     """Cleaned rows of accepted files that the statistics table accepts."""
-    return cleaning.loadable(cleaning.clean_rows(ctx.accepted_bound))
+    return cleaning.loadable_rows(ctx.accepted_bound)
 
 
 def fill_numeric_blanks(spark: SparkSession, root: str) -> DataFrame:

@@ -19,3 +19,14 @@ def test_error_log_is_validation_plus_constraints(spark, folder):
     assert all(r["message"] for r in rows)
     assert {r["rule"] for r in rows if r["row_no"] is None} <= {
         "empty_file", "column_count", "missing_columns", "column_types", "ragged_row", "date_format"}
+
+
+def test_loadable_rows_match_cleaned_filter(spark):
+    from inboxlens.operators import cleaning
+    from inboxlens.plans.context import LoadContext
+    from inboxlens.sources.tables import load_tables
+
+    bound = LoadContext(load_tables(spark, data_dir("odd"))).accepted_bound
+    fast = cleaning.loadable_rows(bound)
+    slow = cleaning.loadable(cleaning.clean_rows(bound))
+    assert sorted(map(repr, fast.collect())) == sorted(map(repr, slow.select(*fast.columns).collect()))
