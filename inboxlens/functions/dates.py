@@ -13,8 +13,6 @@ Functions take a SQL expression (usually a column name) and return SQL text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from inboxlens.functions.sqltext import lit
 
@@ -33,7 +31,3 @@ def strict_date(x: str, label: str) -> str:
     message = f"concat({lit('not a day/month/year hour:minute date in ' + label + ': ')}, {x})"
     return (f"CASE WHEN {x} IS NOT NULL AND ({parsed}) IS NULL "
             f"THEN CAST(raise_error({message}) AS TIMESTAMP_NTZ) ELSE {parsed} END")
-
-
-def lenient_date_col(x: str) -> Column:
-    return F.expr(lenient_date(x))

@@ -18,10 +18,6 @@ def in_list(values) -> str:
     return ", ".join(lit(v) for v in values)
 
 
-def ident(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def wall_clock(ts) -> "Column":
     """A ``timestamp_ntz`` literal of a naive datetime, independent of any time zone.
 

@@ -3,13 +3,11 @@
 The reader infers a column's type from its cells; these predicates classify a
 single cell.  Values are taken as written: no trimming, so ``" 2"`` is text.
 Each function takes a SQL expression (usually a column name) and returns SQL
-text; the ``*_col`` forms wrap it in a Column.
+text, to be parsed once with ``F.expr``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from inboxlens.contract import NULL_MARKERS, READER_NULL_TOKENS
 from inboxlens.functions.sqltext import in_list, lit
@@ -50,7 +48,3 @@ NULL_MARKERS_SQL = NULL_MARKERS
 def null_if_marker(x: str) -> str:
     """The cell, or NULL when it is a missing-value marker (whole value, untrimmed)."""
     return f"CASE WHEN {x} NOT IN ({in_list(NULL_MARKERS)}) THEN {x} END"
-
-
-def null_if_marker_col(name: str) -> Column:
-    return F.expr(null_if_marker(name))

@@ -65,10 +65,6 @@ def reason_sql(e: str) -> str:
     )
 
 
-def _pos(name_index: int) -> str:
-    return f"p{name_index}"
-
-
 _FIELDS = "list_concat([" + ", ".join(CELLS) + "], extra)"
 
 _BOUND = ",\n    ".join(

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import data_dir
-from inboxlens.plans import approx, checks, visitors
+from inboxlens.plans import approx, visitors
 from inboxlens.plans.approx import misra_gries
 from inboxlens.plans.context import LoadContext
 from inboxlens.plans.engagement import open_delays
