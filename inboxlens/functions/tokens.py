@@ -8,7 +8,6 @@ text, to be parsed once with ``F.expr``.
 
 from __future__ import annotations
 
-
 from inboxlens.contract import NULL_MARKERS, READER_NULL_TOKENS
 from inboxlens.functions.sqltext import in_list, lit
 
