@@ -18,7 +18,7 @@ from inboxlens.operators import manifest, state, visitors
 from inboxlens.plans.context import LoadContext
 from inboxlens.sources.tables import load_tables
 from inboxlens.sources.warehouse import Warehouse
-from inboxlens.session import new_output_dir
+from inboxlens.session import new_output_dir, work_dir
 
 VISITOR_COLUMNS = list(visitors.VISITOR_COLUMNS)
 
@@ -144,7 +144,9 @@ def upsert_visitors(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_
                     run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Merge the new files' visitor totals into the stored table; written as a new snapshot."""
     ctx = _new_batch_context(spark, root, "parity")
-    merged = state.upsert_visitors(ctx.tables.state, ctx.visitors(as_of), run_time)
+    work_dir(spark)
+    batch = ctx.visitors(as_of).checkpoint(eager=True)
+    merged = state.upsert_visitors(ctx.tables.state, batch, run_time, batch.count())
     return _write_snapshot(spark, merged, "visitors-upsert")
 
 

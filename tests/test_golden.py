@@ -91,3 +91,18 @@ def test_unlogged_run_is_invisible(spark, golden_root):
     outcome = daily_run(tables, wh, dt.date(2024, 4, 2), T(2024, 4, 2, 6), 1)
     assert outcome.files_found == 3
     assert wh.committed("ledger").count() == 3
+
+
+def test_broadcast_merge_equals_shuffled_merge(spark):
+    """The small-batch merge (stored table never shuffled) gives the full outer join's rows."""
+    from conftest import data_dir
+    from inboxlens.operators.state import upsert_visitors
+    from inboxlens.plans.visitors import _new_batch_context
+
+    ctx = _new_batch_context(spark, data_dir("sf0.001"), "parity")
+    batch = ctx.visitors(dt.date(2025, 12, 31))
+    n = batch.count()
+    a = upsert_visitors(ctx.tables.state, batch, T(2026, 1, 1), None).drop("id")
+    b = upsert_visitors(ctx.tables.state, batch, T(2026, 1, 1), n).drop("id")
+    assert n > 0
+    assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
