@@ -85,3 +85,20 @@ def test_visitors_from_folder_match_tables(spark):
     a = sorted(map(repr, visitors.build_visitors(spark, root).collect()))
     b = sorted(map(repr, visitors.build_visitors(spark, direct).where("email != 'ana@mail.mx'").collect()))
     assert [x for x in a if "ana@mail.mx" not in x] == b
+
+
+def test_raw_bytes_archive_round_trip(spark):
+    import hashlib
+
+    from inboxlens.session import new_output_dir
+    from inboxlens.sources.archive import archive_folder_bytes
+
+    folder = tempfile.mkdtemp(prefix="run-")
+    for name, lines in GOLDEN.items():
+        _write(folder, name, lines)
+    archived = {r["file_name"]: r for r in archive_folder_bytes(spark, folder, new_output_dir(spark, "bytes"), 3).collect()}
+    for name in GOLDEN:
+        with open(os.path.join(folder, name), "rb") as fh:
+            data = fh.read()
+        assert bytes(archived[name]["content"]) == data
+        assert archived[name]["sha256"] == hashlib.sha256(data).hexdigest()
