@@ -162,3 +162,28 @@ def upsert_visitors_corrected(spark: SparkSession, root: str, as_of: dt.date = D
 def visitor_state_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Stored visitor rows that break the table's own invariants, one row per issue."""
     return state.state_anomalies(load_tables(spark, root).state)
+
+
+def visitor_changes(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
+                    run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """What the next daily merge does to the visitor table: each inserted or updated row, old and new.
+
+    ``change`` is ``inserted`` or ``updated``; ``old_*`` columns are NULL for
+    inserts.  The changed rows are at most the batch, whose counted size lets
+    them be broadcast against the stored table.
+    """
+    ctx = _new_batch_context(spark, root, "parity")
+    work_dir(spark)
+    batch = ctx.visitors(as_of).checkpoint(eager=True)
+    n = batch.count()
+    merged = state.upsert_visitors(ctx.tables.state, batch, run_time, n).where("changed")
+    old = ctx.tables.state.select(
+        "email", *[F.col(c).alias(f"old_{c}") for c in ("first_visit", "last_visit", *state.COUNTERS)])
+    changed = merged.join(F.broadcast(old.join(F.broadcast(batch.select("email")), "email", "left_semi"))
+                          if n <= state.BROADCAST_BATCH_LIMIT else old, "email", "left")
+    return changed.select(
+        "id", "email",
+        F.when(F.col("old_total_visits").isNull(), F.lit("inserted")).otherwise(F.lit("updated")).alias("change"),
+        "old_first_visit", "first_visit", "old_last_visit", "last_visit",
+        "old_total_visits", "total_visits", "old_year_visits", "year_visits", "old_month_visits", "month_visits",
+    )

@@ -104,7 +104,7 @@ class ReportTables:
         out = ReportTables(self.spark, self.root)
         out._cache.update({k: v for k, v in self._cache.items() if not k.startswith("_")})
         rows = self.table("report_rows")
-        out._cache["report_rows"] = rows.where(F.col("file_id").between(lo, hi)) if lo is not None else rows.limit(0)
+        out._cache["report_rows"] = rows.where(F.col("file_id").between(lo, hi)) if lo is not None else rows.where(F.lit(False))
         return out
 
     def files_fit_broadcast(self) -> bool:

@@ -106,3 +106,16 @@ def test_broadcast_merge_equals_shuffled_merge(spark):
     b = upsert_visitors(ctx.tables.state, batch, T(2026, 1, 1), n).drop("id")
     assert n > 0
     assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
+
+
+def test_visitor_changes_match_the_merge(spark):
+    from conftest import data_dir
+    from inboxlens.plans.visitors import upsert_visitors as upsert_job, visitor_changes
+
+    root = data_dir("sf0.001")
+    changes = visitor_changes(spark, root).collect()
+    merged = {r["email"]: r for r in upsert_job(spark, root).collect()}
+    stored = {r["email"] for r in load_tables(spark, root).state.collect()}
+    assert changes and all(r["total_visits"] == merged[r["email"]]["total_visits"] for r in changes)
+    assert all((r["change"] == "updated") == (r["email"] in stored) for r in changes)
+    assert all(r["total_visits"] > (r["old_total_visits"] or 0) for r in changes)
