@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +67,10 @@ class ReportTables:
             rows = self.table("report_rows")
             if self._stored_bytes("report_rows") <= REBALANCE_BYTES:
                 rows = rows.repartition(self.spark.sparkContext.defaultParallelism, "file_id", "row_no")
+                if self.root and not self._cache.get("_restricted"):
+                    # Bounded by REBALANCE_BYTES: kept so a job's second pass (and later jobs on the
+                    # same table, which Spark matches by plan) skips the scan and the shuffle.
+                    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
             self._cache["_rows"] = rows
         return self._cache["_rows"]
 
@@ -105,6 +110,7 @@ class ReportTables:
         out._cache.update({k: v for k, v in self._cache.items() if not k.startswith("_")})
         rows = self.table("report_rows")
         out._cache["report_rows"] = rows.where(F.col("file_id").between(lo, hi)) if lo is not None else rows.where(F.lit(False))
+        out._cache["_restricted"] = True
         return out
 
     def files_fit_broadcast(self) -> bool:
