@@ -36,8 +36,13 @@ def main(argv: list[str] | None = None) -> None:
     tables = load_tables(spark, args.root)
     wh = Warehouse(spark, args.warehouse)
     if args.command == "daily":
+        run_id = run_id_of(args.as_of)
+        logged = wh.run_log().where(f"run_id = {run_id}").collect()
+        if logged:
+            print(f"run {run_id} is already logged: {logged[0].asDict()}")
+            return
         outcome = daily_run(tables, wh, args.as_of, dt.datetime.combine(args.as_of, dt.time(RUN_HOUR)),
-                            run_id_of(args.as_of), args.mode)
+                            run_id, args.mode)
         print(outcome)
     else:
         state = run_schedule(tables, wh, args.start, args.end, args.mode)
