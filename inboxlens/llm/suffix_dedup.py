@@ -72,7 +72,7 @@ class RepeatedBytes(RecurringPassages):
     """A string of ``window`` bytes goes if a document with a smaller doc_id has it too."""
 
     window, gram, symbol_type = 50, 20, np.uint8
-    result = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text_crc32 long, kept binary"
+    result = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text_crc32 long, kept string"
 
     def __init__(self, with_text: bool = False):
         self.with_text = with_text
@@ -116,7 +116,7 @@ class RepeatedBytes(RecurringPassages):
         kept = np.frombuffer(text, np.uint8)[~removed].tobytes() if removed.any() else text
         spans = int(np.count_nonzero(np.diff(removed.astype(np.int8), prepend=0) == 1))
         return (doc_id, len(text), int(removed.sum()), spans, hashlib.sha256(kept).hexdigest(), zlib.crc32(text),
-                kept if self.with_text else None)
+                kept.decode("utf-8", "ignore") if self.with_text else None)
 
 
 def without_repeated_bytes(docs: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ def without_repeated_bytes(docs: DataFrame) -> DataFrame:
     """
     cut = (RepeatedBytes(with_text=True).apply(docs.select("doc_id", "text")).where("n_removed > 0")
            .select(F.col("doc_id").alias("cut_id"), F.col("text_crc32").alias("cut_crc32"),
-                   F.decode(F.col("kept"), F.lit("UTF-8")).alias("cut_text")).dropDuplicates(["cut_id", "cut_crc32"]))
+                   F.col("kept").alias("cut_text")).dropDuplicates(["cut_id", "cut_crc32"]))
     same = F.col("whole.doc_id").eqNullSafe(F.col("cut_id")) & (F.crc32("whole.text") == F.col("cut_crc32"))
     joined = docs.select(F.struct("*").alias("whole")).join(cut, same, "left").where("cut_text is null or cut_text <> ''")
     text = F.coalesce("cut_text", "whole.text")
