@@ -25,6 +25,9 @@ class SuffixOrder:
     def __init__(self, data: np.ndarray, length: int):
         self.data = np.concatenate([data, np.zeros(2 * length, np.uint8)])
         self.hashes, self.length = PrefixHash(self.data), length
+        self.heads = np.zeros(len(data) + length, np.uint64)
+        for k in range(8):
+            self.heads = (self.heads << np.uint64(8)) | self.data[k:k + len(self.heads)]
         self.steps = [1 << k for k in reversed(range(length.bit_length()))]
 
     def extension(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -36,8 +39,13 @@ class SuffixOrder:
         return same
 
     def less(self, a: np.ndarray, b: np.ndarray, or_equal: np.ndarray) -> np.ndarray:
+        """Most suffixes differ in their first eight bytes; only the others need their common extension."""
+        x, y = self.heads[a], self.heads[b]
+        out, tied = x < y, np.flatnonzero(x == y)
+        a, b = a[tied], b[tied]
         same = self.extension(a, b)
-        return np.where(same == self.length, or_equal, self.data[a + same] < self.data[b + same])
+        out[tied] = np.where(same == self.length, or_equal[tied], self.data[a + same] < self.data[b + same])
+        return out
 
     def sort(self, at: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Merge sort of all blocks of ``at`` together; ``begin`` and ``end`` give each element's block."""
