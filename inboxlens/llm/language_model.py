@@ -50,6 +50,17 @@ def _rows(schema: str, rows: list[tuple]) -> pa.Table:
     return pa.Table.from_arrays([pa.array(list(c), types[k]) for c, k in zip(columns, kinds, strict=True)], names=names)
 
 
+def squeezed(numbers: np.ndarray) -> bytes:
+    """Counts are mostly small, so they shrink to a fraction."""
+    return zlib.compress(np.ascontiguousarray(numbers, "<u8" if numbers.max(initial=0) >> 32 else "<u4").tobytes() +
+                         bytes([8 if numbers.max(initial=0) >> 32 else 4]), 1)
+
+
+def spread(held: bytes) -> np.ndarray:
+    data = zlib.decompress(held)
+    return np.frombuffer(data[:-1], f"<u{data[-1]}").astype(np.int64)
+
+
 class HashArrays:
     """Numbers by 64-bit key: sorted arrays in a memory-mapped file that goes when they do."""
 
@@ -133,8 +144,8 @@ def ask(docs: pa.Table, shards: int) -> pa.Table:
         if j > i:
             heads = np.flatnonzero(group.new_context[i:j])
             rows.append((BIGRAMS, shard, part, packed(group.contexts[group.at[i + heads]]),
-                         np.diff(np.append(heads, j - i)).astype(np.uint32).tobytes(),
-                         packed(group.followers[group.at[i:j]]), group.pair_counts[i:j].astype(np.uint32).tobytes()))
+                         squeezed(np.diff(np.append(heads, j - i))),
+                         packed(group.followers[group.at[i:j]]), squeezed(group.pair_counts[i:j])))
         i, j = group.word_bounds[shard:shard + 2]
         if j > i:
             rows.append((WORDS, shard, part, None, None, packed(group.word_list[group.word_order[i:j]]), None))
@@ -144,10 +155,10 @@ def ask(docs: pa.Table, shards: int) -> pa.Table:
 def count_bigrams(asked: pa.Table, shards: int, for_groups: bool) -> pa.Table:
     """A shard's bigrams: what each group asked for, or what each word's own shard needs to know."""
     heads = [unpacked(x) for x in asked["contexts"].to_pylist()]
-    runs = [np.frombuffer(x, np.uint32) for x in asked["followers"].to_pylist()]
+    runs = [spread(x) for x in asked["followers"].to_pylist()]
     words = [unpacked(x) for x in asked["words"].to_pylist()]
     pairs = [pair_keys(np.repeat(h, r), w) for h, r, w in zip(heads, runs, words, strict=True)]
-    counts = np.concatenate([np.frombuffer(x, np.uint32) for x in asked["counts"].to_pylist()]).astype(np.int64)
+    counts = np.concatenate([spread(x) for x in asked["counts"].to_pylist()])
     keys, total, at = summed(np.concatenate(pairs), counts)
     seen = total > 0
     keys, total, at = keys[seen], total[seen], at[seen]
@@ -158,8 +169,7 @@ def count_bigrams(asked: pa.Table, shards: int, for_groups: bool) -> pa.Table:
         rows = [(TOTALS, 0, None, b"", b"", b"", sizes)]
         for shard in np.unique(of):
             own = of == shard
-            rows.append((WORDS, int(shard), None, packed(follower[own]), types[own].astype(np.uint32).tobytes(),
-                         tokens[own].tobytes(), [0] * 4))
+            rows.append((WORDS, int(shard), None, packed(follower[own]), squeezed(types[own]), squeezed(tokens[own]), [0] * 4))
         return _rows(GIVEN, rows)
     context = np.concatenate([np.repeat(h, r) for h, r in zip(heads, runs, strict=True)])[at]
     of_context = HashArrays(*summed(context, total, *((total == n).astype(np.int64) for n in (1, 2)),
@@ -167,8 +177,8 @@ def count_bigrams(asked: pa.Table, shards: int, for_groups: bool) -> pa.Table:
     of_pair = HashArrays(keys, total)
     rows = []
     for part, own, asked_pairs in zip(asked["part"].to_pylist(), heads, pairs, strict=True):
-        rows.append((BIGRAMS, asked["shard"][0].as_py(), part, of_pair.find(asked_pairs)[0].astype(np.uint32).tobytes(),
-                     np.array(of_context.find(own), np.uint32).tobytes(), None, None))
+        rows.append((BIGRAMS, asked["shard"][0].as_py(), part, squeezed(of_pair.find(asked_pairs)[0]),
+                     squeezed(np.array(of_context.find(own))), None, None))
     return _rows(GIVEN, rows)
 
 
@@ -184,13 +194,13 @@ def count_words(asked: pa.Table, known: pa.Table) -> pa.Table:
     if WORDS not in (t["kind"][0].as_py() for t in (asked, known) if t.num_rows):
         return _rows(GIVEN, [])
     join = lambda column, read: np.concatenate([read(x) for x in known[column].to_pylist()] or [np.zeros(0, np.uint64)])
-    words, types, tokens, _ = summed(join("a", unpacked), join("b", lambda x: np.frombuffer(x, np.uint32)).astype(np.int64),
-                                     join("c", lambda x: np.frombuffer(x, np.int64)).astype(np.int64))
+    words, types, tokens, _ = summed(join("a", unpacked), join("b", spread).astype(np.int64),
+                                     join("c", spread).astype(np.int64))
     shard = HashArrays(words, types, tokens)
     rows = [(TOTALS, 0, None, None, None, None, [int(tokens.sum()), len(words), int(types.sum())])]
     for number, part, own in zip(*(asked[c].to_pylist() for c in ("shard", "part", "words")), strict=True):
         found = shard.find(unpacked(own))
-        rows.append((WORDS, number, part, found[0].astype(np.uint32).tobytes(), found[1].tobytes(), None, None))
+        rows.append((WORDS, number, part, squeezed(found[0]), squeezed(found[1]), None, None))
     return _rows(GIVEN, rows)
 
 
@@ -215,11 +225,11 @@ def score_group(docs: pa.Table, given: pa.Table, shards: int) -> pa.Table:
             n, vocabulary, all_types, *sizes = row["totals"]
         elif row["kind"] == BIGRAMS:
             i, j = group.pair_bounds[row["shard"]:row["shard"] + 2]
-            pair[i:j] = np.frombuffer(row["a"], np.uint32)
-            context[:, i:j] = np.frombuffer(row["b"], np.uint32).reshape(4, -1)[:, np.cumsum(group.new_context[i:j]) - 1]
+            pair[i:j] = spread(row["a"])
+            context[:, i:j] = spread(row["b"]).reshape(4, -1)[:, np.cumsum(group.new_context[i:j]) - 1]
         else:
             own = group.word_order[slice(*group.word_bounds[row["shard"]:row["shard"] + 2])]
-            types[own], tokens[own] = np.frombuffer(row["a"], np.uint32), np.frombuffer(row["b"], np.int64)
+            types[own], tokens[own] = spread(row["a"]), spread(row["b"])
     off = discounts(sizes)
     alone = ((types + 0.5) / (all_types + 0.5 * (vocabulary + 1)))[group.word_of]
     count, (total, *seen) = pair[group.pair_of], context[:, group.pair_of]
