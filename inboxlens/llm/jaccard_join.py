@@ -13,20 +13,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.llm.components import connected_components
 from inboxlens.llm.symbols import LOWER_BYTES, WHITE_SPACE, mixed, run_hashes, word_bounds, word_hashes
 from inboxlens.llm.tables import read_table
-from inboxlens.session import work_dir
+from inboxlens.session import new_output_dir, work_dir
 
 SHINGLE = 5
 #: Documents link if PART * shared shingles >= SHARE * all their shingles.
 SHARE, PART = 75, 100
 CELLS = 1 << 20
 LONGEST_MATCH = 4
-LEADER_ROUNDS = 3
 BATCH_BYTES = 2_000_000
 
 
@@ -124,14 +124,56 @@ def shared_tokens(sent: pa.Table) -> pa.Table:
     return pa.table({"token": token[kept], "doc": doc[kept], "need": need[kept].astype(np.int32)})
 
 
-def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
-    wanted = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared folder and read again, so that Spark knows their size."""
+    path = new_output_dir(rows.sparkSession, "near-duplicates")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _place(ids: np.ndarray) -> np.ndarray:
+    return (mixed(ids.astype(np.int64).view(np.uint64)) >> np.uint64(38)).astype(np.int64)
+
+
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that has every id of ``ids`` (doc), and few others while they are few.
+
+    It spares work on other documents; results don't depend on it.
+    """
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = np.unique(_place(batch.column(0).to_numpy()))
+            yield pa.RecordBatch.from_arrays([pa.array(at >> 20), pa.array(at & 0xFFFFF)], names=["slice", "bit"])
+
+    def bitmap(rows: pa.Table) -> pa.Table:
+        bits = np.zeros(1 << 20, bool)
+        bits[rows["bit"].to_numpy()] = True
+        return pa.table({"slice": rows["slice"][:1], "bits": [np.packbits(bits).tobytes()]})
+
+    out = np.zeros(1 << 26, bool)
+    for row in (ids.mapInArrow(places, "slice long, bit long").distinct()
+                .groupBy("slice").applyInArrow(bitmap, "slice long, bits binary").toLocalIterator()):
+        out[row["slice"] << 20:(row["slice"] + 1) << 20] = np.unpackbits(np.frombuffer(row["bits"], np.uint8))
+    return np.packbits(out)
+
+
+def wanted_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The sets (id, tokens) of the documents in ``wanted`` (doc), and perhaps of a few more."""
+    chosen = docs.sparkSession.sparkContext.broadcast(id_filter(wanted))
 
     def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, sets in _by_batch(batches):
-            yield _batch({"id": ids, "tokens": [s.tobytes() for s in sets]}, "long binary")
+        for batch in batches:
+            batch = batch.filter(pa.compute.is_valid(batch.column(0)))
+            at = _place(batch.column(0).to_numpy())
+            known = (chosen.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1
+            for ids, sets in _by_batch([batch.filter(pa.array(known.astype(bool)))]):
+                yield _batch({"id": ids, "tokens": [s.tobytes() for s in sets]}, "long binary")
 
+    return stored(docs.mapInArrow(as_sets, "id long, tokens binary"))
+
+
+def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
@@ -142,12 +184,32 @@ def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 kept.append(PART * shared >= SHARE * (len(x) + len(y) - shared))
             yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
 
-    sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(as_sets, "id long, tokens binary")
-    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("tokens").alias("x")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("tokens").alias("y")), "b")
+    return (pairs.join(sets.select(F.col("id").alias("b"), F.col("tokens").alias("y")), "b")
+            .join(sets.select(F.col("id").alias("a"), F.col("tokens").alias("x")), "a")
             .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
 
 
+def leader_pairs(labelled: DataFrame) -> DataFrame:
+    """Each document with the first one that shares a token with it, unless their groups are one already."""
+    leaders = labelled.groupBy("token").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.min("doc").alias("leader")).where("low < high")
+    return (labelled.join(leaders, "token").where("doc > leader")
+            .select(F.col("leader").alias("a"), F.col("doc").alias("b")).distinct())
+
+
+def remaining_pairs(labelled: DataFrame) -> DataFrame:
+    """All pairs of documents in different groups that share as many prefix tokens as either asks for."""
+    open_tokens = (labelled.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                   .where("low < high").select("token"))
+    open_ = labelled.join(open_tokens, "token")
+    left, right = (open_.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("doc", "component", "need")))
+                   for side in "ab")
+    return (left.join(right, "token").where("component_a < component_b")
+            .groupBy(F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b"))
+            .agg(F.count("*").alias("n"), F.first(F.least("need_a", "need_b")).alias("need"))
+            .where("n >= need").select("a", "b"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): its number of shingles and the least doc_id its links lead to.
 
@@ -170,36 +232,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     shared = (docs.mapInArrow(_prefix_sender(counts, int(np.median(table)) + 1, buckets),
                               "bucket int, tokens binary, docs binary, needs binary")
               .groupBy("bucket").applyInArrow(shared_tokens, "token long, doc long, need int")
-              .join(firsts, "doc", "left_semi").distinct().checkpoint())
-
-    links, groups = None, firsts.select("doc", F.col("doc").alias("component"))
-    for turn in range(LEADER_ROUNDS + 1):
-        labelled = shared.join(groups, "doc")
-        mixed_tokens = (labelled.groupBy("token").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min_by(F.struct("doc", "component"), F.xxhash64("component", F.lit(turn)) if turn else F.col("doc")).alias("leader"))
-            .where("low < high"))
-        if turn < LEADER_ROUNDS:
-            pairs = (labelled.join(mixed_tokens, "token").where("component <> leader.component")
-                     .select(F.least("doc", "leader.doc").alias("a"), F.greatest("doc", "leader.doc").alias("b")).distinct())
-        else:  # whatever is left, in full: pairs of different groups that share enough of their prefixes
-            open_ = labelled.join(mixed_tokens.select("token"), "token")
-            left, right = (open_.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("doc", "component", "need")))
-                           for side in "ab")
-            pairs = (left.join(right, "token").where("component_a < component_b")
-                     .groupBy(F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b"))
-                     .agg(F.count("*").alias("n"), F.first(F.least("need_a", "need_b")).alias("need"))
-                     .where("n >= need").select("a", "b"))
-        found = verified(pairs.checkpoint(), docs).checkpoint()
-        if found.isEmpty():
-            if turn < LEADER_ROUNDS - 1:
-                continue
-            if turn == LEADER_ROUNDS:
-                break
-            continue
+              .join(firsts, "doc", "left_semi").distinct())
+    shared = stored(shared)
+
+    sets = wanted_sets(docs, shared.select("doc").distinct())
+    links = None
+    groups = firsts.select("doc", F.col("doc").alias("component"))
+    for find_pairs in (leader_pairs, remaining_pairs):
+        found = stored(verified(stored(find_pairs(shared.join(groups, "doc"))), sets))
         links = found if links is None else links.unionByName(found)
         named = connected_components(links).withColumnRenamed("node", "doc")
-        groups = (firsts.join(named, "doc", "left").select("doc", F.coalesce("component", "doc").alias("component"))).checkpoint()
+        groups = stored(firsts.join(named, "doc", "left").select("doc", F.coalesce("component", "doc").alias("component")))
     return (members.join(groups.withColumnRenamed("doc", "first_id"), "first_id", "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")))
 
