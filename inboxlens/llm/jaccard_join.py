@@ -190,11 +190,10 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def leader_pairs(labelled: DataFrame) -> DataFrame:
-    """Each document with the first one that shares a token with it, unless their groups are one already."""
-    leaders = labelled.groupBy("token").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.min("doc").alias("leader")).where("low < high")
-    return (labelled.join(leaders, "token").where("doc > leader")
-            .select(F.col("leader").alias("a"), F.col("doc").alias("b")).distinct())
+    """Each document with the earlier one that comes first in most of its shared tokens."""
+    leaders = labelled.groupBy("token").agg(F.min("doc").alias("leader"))
+    met = labelled.join(leaders, "token").where("doc > leader").groupBy("doc", "leader").agg(F.count("*").alias("n"))
+    return met.groupBy(F.col("doc").alias("b")).agg(F.max_by("leader", F.struct("n", -F.col("leader"))).alias("a")).select("a", "b")
 
 
 def remaining_pairs(labelled: DataFrame) -> DataFrame:
@@ -202,12 +201,13 @@ def remaining_pairs(labelled: DataFrame) -> DataFrame:
     open_tokens = (labelled.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                    .where("low < high").select("token"))
     open_ = labelled.join(open_tokens, "token")
-    left, right = (open_.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("doc", "component", "need")))
+    left, right = (open_.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("doc", "component", "need", "n")))
                    for side in "ab")
-    return (left.join(right, "token").where("component_a < component_b")
+    return (left.join(right, "token").where(
+        f"component_a < component_b and {PART} * least(n_a, n_b) >= {SHARE} * greatest(n_a, n_b)")
             .groupBy(F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b"))
-            .agg(F.count("*").alias("n"), F.first(F.least("need_a", "need_b")).alias("need"))
-            .where("n >= need").select("a", "b"))
+            .agg(F.count("*").alias("shared"), F.first(F.least("need_a", "need_b")).alias("need"))
+            .where("shared >= need").select("a", "b"))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -228,22 +228,23 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     counts = docs.sparkSession.sparkContext.broadcast(table)
     buckets = max(8, int(table.sum()) // 2_000_000)
-    firsts = classes.select(F.col("first_id").alias("doc"))
+    firsts = classes.select(F.col("first_id").alias("doc"), "n")
     shared = (docs.mapInArrow(_prefix_sender(counts, int(np.median(table)) + 1, buckets),
                               "bucket int, tokens binary, docs binary, needs binary")
               .groupBy("bucket").applyInArrow(shared_tokens, "token long, doc long, need int")
               .join(firsts, "doc", "left_semi").distinct())
     shared = stored(shared)
 
-    sets = wanted_sets(docs, shared.select("doc").distinct())
     links = None
-    groups = firsts.select("doc", F.col("doc").alias("component"))
+    groups = firsts.select("doc", "n", F.col("doc").alias("component"))
     for find_pairs in (leader_pairs, remaining_pairs):
-        found = stored(verified(stored(find_pairs(shared.join(groups, "doc"))), sets))
+        pairs = stored(find_pairs(shared.join(groups, "doc")))
+        sets = wanted_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc")))
+        found = stored(verified(pairs, sets))
         links = found if links is None else links.unionByName(found)
         named = connected_components(links).withColumnRenamed("node", "doc")
-        groups = stored(firsts.join(named, "doc", "left").select("doc", F.coalesce("component", "doc").alias("component")))
-    return (members.join(groups.withColumnRenamed("doc", "first_id"), "first_id", "left")
+        groups = stored(firsts.join(named, "doc", "left").select("doc", "n", F.coalesce("component", "doc").alias("component")))
+    return (members.join(groups.select(F.col("doc").alias("first_id"), "component"), "first_id", "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")))
 
 
