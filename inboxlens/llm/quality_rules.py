@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.llm.tables import read_table
+from inboxlens.session import work_dir
 
 SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 8
@@ -141,15 +142,13 @@ def probability_good(model: RuleModel) -> Column:
     return 1 / (1 + F.exp(-F.aggregate(outcomes(), share, lambda x, o: x + F.get(weights, o))))
 
 
-def judge_quality(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Struct ``row`` (the document), ``measures``, ``base_failed``, ``quality`` and ``kept``.
+def judge(measured: DataFrame) -> DataFrame:
+    """Add ``base_failed``, ``quality`` and ``kept`` to rows with struct ``measures``.
 
     Texts under 20 words, empty and null ones included, and texts with more
     than 30 % repeated words fail outright; the learnt model decides the others.
     """
-    measured = with_measures(docs, text)
-    model = fit_rules(measured)
-    return (measured.withColumns({"base_failed": base_failed(), "quality": probability_good(model)})
+    return (measured.withColumns({"base_failed": base_failed(), "quality": probability_good(fit_rules(measured))})
             .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= 0.5)))
 
 
@@ -157,12 +156,15 @@ def keep_good_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """The documents that pass, with their columns unchanged."""
     # A filter would be pushed below the measures and repeat them; a generator is not.
     kept = F.explode(F.when(F.col("kept"), F.array("row")))
-    return judge_quality(docs, text).select(kept.alias("row")).select("row.*")
+    return judge(with_measures(docs, text)).select(kept.alias("row")).select("row.*")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict for every document."""
+    work_dir(spark)
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return judge_quality(docs).select(
-        "row.doc_id", *(f"measures.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
+    # The counts are small; stored, the texts are measured once for both the model and the verdicts.
+    measured = with_measures(docs).select("row.doc_id", "measures").checkpoint()
+    return judge(measured).select(
+        "doc_id", *(f"measures.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
         "base_failed", "kept", "quality")
