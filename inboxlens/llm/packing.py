@@ -9,8 +9,10 @@ Its size depends on the sequence length alone, not on the number of documents.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from inboxlens.session import work_dir
 
 SEQUENCE, STEP, END_ID = 4096, 16, 2
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 
 
 class CachedTokenizer:
@@ -41,7 +43,11 @@ class CachedTokenizer:
 
     def _part(self, part: str) -> bytes:
         if (held := self.parts.get(part)) is None:
-            held = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
+            if part.isascii() and part.isalpha():  # nothing to normalize or split
+                ids = [token.id for token in self.tokenizer.model.tokenize(part)]
+            else:
+                ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+            held = struct.pack(f"<{len(ids)}I", *ids)
             if len(part) <= 64:
                 self.parts[part] = held
         return held
@@ -62,13 +68,19 @@ class CachedTokenizer:
         return b"".join(map(words.__getitem__, found))
 
 
+@lru_cache(maxsize=1)
+def worker_tokenizer(definition: str) -> CachedTokenizer:
+    """The tokenizer of this worker process, which keeps its cache from task to task."""
+    return CachedTokenizer(definition)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Pieces of at most SEQUENCE tokens of each document, which ends with END_ID. Null counts as empty."""
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = CachedTokenizer(definition.value)
+        tokenizer = worker_tokenizer(definition.value)
         for batch in batches:
             from_row, rows = [], []
             for row, value in enumerate(batch.column(1)):
