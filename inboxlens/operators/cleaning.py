@@ -23,6 +23,8 @@ from inboxlens.functions.sqltext import lit
 from inboxlens.functions.tokens import null_if_marker
 
 KEY = ("file_id", "row_no")
+# Digits that a cast refuses are too large, not missing.
+WHOLE_NUMBER = "^ *[+-]?[0-9]+ *$"
 CLEAN_OF = dict(zip(CELL_COLUMNS, CLEAN_NAMES))
 
 
@@ -32,11 +34,16 @@ def normalize_nulls(bound: DataFrame) -> DataFrame:
 
 
 def fill_numeric(normalized: DataFrame) -> DataFrame:
-    """``jyv`` as double and the four counters as bigint, with NULL as 0."""
+    """``jyv`` as double and the four counters as bigint, with NULL as 0.
+
+    A whole number too large for bigint fails the job.
+    """
     return normalized.select(
         *KEY,
         F.expr("coalesce(try_cast(jyv AS DOUBLE), 0.0)").alias("jyv"),
-        *[F.expr(f"coalesce(try_cast({c} AS BIGINT), 0)").alias(c) for c in INT_CELLS],
+        *[F.expr(f"CASE WHEN try_cast({c} AS BIGINT) IS NULL AND {c} RLIKE {lit(WHOLE_NUMBER)}"
+                 f" THEN raise_error('a number in {c} does not fit a bigint')"
+                 f" ELSE coalesce(try_cast({c} AS BIGINT), 0) END").alias(c) for c in INT_CELLS],
     )
 
 
@@ -55,7 +62,7 @@ def _violation_items() -> list[tuple[str, str, str, str]]:
                           f"CAST(length({cell}) AS BIGINT)"))
     for cell, clean in zip(INT_CELLS, INT_CLEAN):
         wide = f"try_cast({cell} AS DECIMAL(38,0))"
-        items.append((clean, "out_of_range", f"coalesce(NOT ({wide} BETWEEN {INT32_MIN} AND {INT32_MAX}), false)",
+        items.append((clean, "out_of_range", f"coalesce(NOT ({wide} BETWEEN {INT32_MIN} AND {INT32_MAX}), {cell} RLIKE {lit(WHOLE_NUMBER)}, false)",
                       "CAST(NULL AS BIGINT)"))
     return items
 

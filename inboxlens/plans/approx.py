@@ -2,19 +2,15 @@
 
 - distinct visitors per month: HyperLogLog++ (``approx_count_distinct``)
 - open-delay quantiles: Greenwald-Khanna summaries (``percentile_approx``)
-- heavy addresses: Misra-Gries summaries, one per task, merged by summing
+- heavy addresses: frequent-items sketches (``approx_top_k``)
 
 Each keeps a fixed-size summary per group or task, whatever the data size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from inboxlens.plans.context import LoadContext
 from inboxlens.plans.engagement import open_delays
@@ -25,8 +21,8 @@ from inboxlens.sources.tables import load_tables
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile summaries: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 100_000
-# Counters kept per Misra-Gries summary; undercount at most n / (k + 1).
-HEAVY_COUNTERS = 2000
+# Addresses a frequent-items sketch keeps count of.
+TRACKED_ADDRESSES = 10_000
 
 
 def approx_distinct_visitors_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -47,41 +43,12 @@ def approx_open_delay_quantiles(spark: SparkSession, root: str,
         F.col("p.approx_minutes").cast("double").alias("approx_minutes"))
 
 
-SUMMARY_SCHEMA = T.StructType([T.StructField("email", T.StringType()), T.StructField("count", T.LongType())])
-
-
-def misra_gries(k: int):
-    """A ``mapInPandas`` function that reduces a task's addresses to at most ``k`` counters.
-
-    Counts are exact until more than ``k`` addresses are held; then the
-    (k+1)-th largest count is subtracted from all and non-positive counters
-    dropped.  Each counter undercounts by at most (task rows) / (k + 1).
-    """
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = pd.Series(dtype="int64")
-        for batch in batches:
-            acc = acc.add(batch["email"].value_counts(), fill_value=0).astype("int64")
-            if len(acc) > k:
-                cut = acc.nlargest(k + 1).iloc[-1]
-                acc = acc[acc > cut] - cut
-        yield pd.DataFrame({"email": acc.index.astype(object), "count": acc.values.astype("int64")})
-    return summarize
-
-
 def approx_heavy_addresses(spark: SparkSession, root: str, min_share: float = 0.01,
-                           k: int = HEAVY_COUNTERS) -> DataFrame:
-    """Addresses with at least ``min_share`` of all report rows, found in one bounded-memory pass.
-
-    Per-task summaries are summed; the merged undercount is at most n/(k+1),
-    so listing estimates of at least ``min_share - 1/(k+1)`` keeps every true
-    heavy address and, for k above 200, nothing under half the threshold.
-    """
-    rows = load_tables(spark, root).rows.select("email").where(F.col("email").isNotNull())
-    summaries = rows.mapInPandas(misra_gries(k), SUMMARY_SCHEMA)
-    merged = summaries.groupBy("email").agg(F.sum("count").alias("est"))
-    total = rows.agg(F.count("*").alias("_total"))
-    slack = 1.0 / (k + 1)
-    return (merged.crossJoin(F.broadcast(total))
-            .withColumn("approx_share", F.col("est") / F.col("_total"))
-            .where(F.col("approx_share") >= min_share - slack)
-            .select("email", "approx_share"))
+                           tracked: int = TRACKED_ADDRESSES) -> DataFrame:
+    """Addresses with at least ``min_share`` of all report rows, found in one bounded-memory pass."""
+    most = int(1 / (0.9 * min_share)) + 1  # no more addresses can have nearly that share
+    found = (load_tables(spark, root).rows.where(F.col("email").isNotNull())
+             .agg(F.expr(f"approx_top_k(email, {most}, {tracked})").alias("top"), F.count("*").alias("total")))
+    share = F.col("heavy.count") / F.col("total")
+    return (found.select(F.explode("top").alias("heavy"), "total").where(share >= 0.95 * min_share)
+            .select(F.col("heavy.item").alias("email"), share.alias("approx_share")))

@@ -168,8 +168,8 @@ def visitor_changes(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_
                     run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """What the next daily merge does to the visitor table: each inserted or updated row, old and new.
 
-    ``change`` is ``inserted`` or ``updated``; ``old_*`` columns are NULL for
-    inserts.  The changed rows are at most the batch, whose counted size lets
+    ``change`` is ``inserted`` or ``updated``; ``id`` and the ``old_*`` columns are
+    NULL for inserts, whose ids the merge itself assigns.  The changed rows are at most the batch, whose counted size lets
     them be broadcast against the stored table.
     """
     ctx = _new_batch_context(spark, root, "parity")
@@ -182,7 +182,7 @@ def visitor_changes(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_
     changed = merged.join(F.broadcast(old.join(F.broadcast(batch.select("email")), "email", "left_semi"))
                           if n <= state.BROADCAST_BATCH_LIMIT else old, "email", "left")
     return changed.select(
-        "id", "email",
+        F.when(F.col("old_total_visits").isNotNull(), F.col("id")).alias("id"), "email",
         F.when(F.col("old_total_visits").isNull(), F.lit("inserted")).otherwise(F.lit("updated")).alias("change"),
         "old_first_visit", "first_visit", "old_last_visit", "last_visit",
         "old_total_visits", "total_visits", "old_year_visits", "year_visits", "old_month_visits", "month_visits",

@@ -29,30 +29,15 @@ from pyspark.sql import types as T
 
 from inboxlens.contract import CELL_COLUMNS
 
-# Widest line read; fields beyond it are dropped, so keep it well above the layout's 15.
-MAX_FIELDS = 64
+# A field after its comma: in double quotes, where two of them stand for one, or up to the next comma.
+FIELD = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 
 
-def _fields_schema(width: int) -> str:
-    return ", ".join(f"c{i} STRING" for i in range(1, width + 1))
-
-
-def field_count(line):
-    """Fields on a line: commas outside double-quoted spans, plus one."""
-    return F.size(F.split(F.regexp_replace(line, r'"([^"]|"")*"', ""), ","))
-
-
-def parse_fields(line, width: int = MAX_FIELDS):
-    """The line's comma-separated fields as an array of exactly its field count (at most ``width``).
-
-    The CSV parser reads an empty field and an absent one alike as NULL, so
-    the count comes from the raw line and every field it covers is text
-    (an empty field is the empty string).
-    """
-    parsed = F.from_csv(line, _fields_schema(width), {"quote": '"', "escape": '"'})
-    fields = F.array(*[parsed[f"c{i}"] for i in range(1, width + 1)])
-    n = F.least(field_count(line), F.lit(width))
-    return F.transform(F.slice(fields, 1, n), lambda x: F.coalesce(x, F.lit("")))
+def parse_fields(line):
+    """All comma-separated fields of a line as text, however many it has; an empty field is the empty string."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), 1)
+    return F.transform(fields, lambda x: F.when(
+        F.startswith(x, F.lit('"')), F.replace(F.regexp_replace(x, '^"|"[^"]*$', ""), F.lit('""'), F.lit('"'))).otherwise(x))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +93,7 @@ def read_report_folder(spark: SparkSession, folder: str, fetched_on: dt.date,
     rows = (lines.where(F.col("line_no") > 1).join(ids, "path", "inner")
             .select("file_id", (F.col("line_no") - 1).alias("row_no"),
                     *[F.try_element_at("fields", F.lit(k)).alias(c) for k, c in enumerate(CELL_COLUMNS, 1)],
-                    F.slice("fields", n + 1, MAX_FIELDS).alias("extra")))
+                    F.slice("fields", F.lit(n + 1), F.greatest(F.size("fields") - n, F.lit(0))).alias("extra")))
     return manifest, rows
 
 

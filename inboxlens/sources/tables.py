@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +21,6 @@ TABLE_NAMES = ("report_files", "report_rows", "visitor_state", "load_ledger", "m
 # broadcast per-file tables are narrow (file id and a few numbers or a name, under ~100 bytes a
 # file), so this keeps a broadcast under ~50 MB; beyond it the joins shuffle.
 BROADCAST_FILE_LIMIT = 500_000
-# A line table stored in fewer bytes than this is re-spread over the session's cores.
-REBALANCE_BYTES = 1 << 30
 # The domain table is broadcast only below this many rows.
 BROADCAST_DOMAIN_LIMIT = 1_000_000
 
@@ -53,35 +50,8 @@ class ReportTables:
 
     @property
     def rows(self) -> DataFrame:
-        """The report lines, spread over the cluster's cores even when stored in few row groups.
-
-        Parquet splits by row group, so a table written as one large row group
-        scans in a single task and every per-row check would run on one core.
-        A line table stored in under ``REBALANCE_BYTES`` is hash-partitioned on
-        (file_id, row_no) to the session's parallelism: unique per line, so no
-        file or address can skew it, and deterministic for task retries; at
-        that size the shuffle is cheap.  A larger table is used as scanned,
-        its row groups giving the parallelism.
-        """
-        if "_rows" not in self._cache:
-            rows = self.table("report_rows")
-            if self._stored_bytes("report_rows") <= REBALANCE_BYTES:
-                rows = rows.repartition(self.spark.sparkContext.defaultParallelism, "file_id", "row_no")
-                if self.root and not self._cache.get("_restricted"):
-                    # Bounded by REBALANCE_BYTES: kept so a job's second pass (and later jobs on the
-                    # same table, which Spark matches by plan) skips the scan and the shuffle.
-                    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-            self._cache["_rows"] = rows
-        return self._cache["_rows"]
-
-    def _stored_bytes(self, name: str) -> int:
-        """Bytes stored under a table's folder (a metadata call); 0 for tables given as DataFrames."""
-        if not self.root:
-            return 0
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(table_path(self.root, name))
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.getContentSummary(path).getLength() if fs.exists(path) else 0
+        """The report lines as stored; row groups and files give the parallelism."""
+        return self.table("report_rows")
 
     @property
     def state(self) -> DataFrame:
@@ -110,7 +80,6 @@ class ReportTables:
         out._cache.update({k: v for k, v in self._cache.items() if not k.startswith("_")})
         rows = self.table("report_rows")
         out._cache["report_rows"] = rows.where(F.col("file_id").between(lo, hi)) if lo is not None else rows.where(F.lit(False))
-        out._cache["_restricted"] = True
         return out
 
     def files_fit_broadcast(self) -> bool:

@@ -1,76 +1,14 @@
-"""Shared fixtures: a local Spark session, the test-data folders and DuckDB views over them."""
+"""A local Spark session for all tests."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
-import os
-from collections import Counter
-
-import duckdb
 import pytest
 
 from inboxlens.session import build_session
 
-TABLES = ("report_files", "report_rows", "visitor_state", "load_ledger", "mail_domains")
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", app="inboxlens-tests", shuffle_partitions=8)
     yield session
     session.stop()
-
-
-def duck_for(root: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(root, t + '.parquet')}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 9)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 9)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    return v
-
-
-def rows_of_spark(df) -> Counter:
-    return Counter(tuple(_norm(x) for x in r) for r in df.collect())
-
-
-def rows_of_duck(con, sql: str, columns: list[str]) -> Counter:
-    rel = con.sql(sql)
-    names = rel.columns
-    idx = [names.index(c) for c in columns]
-    return Counter(tuple(_norm(r[i]) for i in idx) for r in rel.fetchall())
-
-
-def assert_same_rows(df, con, sql: str):
-    """The Spark result and the SQL result hold the same rows, as multisets."""
-    got = rows_of_spark(df)
-    want = rows_of_duck(con, sql, df.columns)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, {sum(extra.values())} unexpected; "
-        f"missing e.g. {list(missing)[:3]}; unexpected e.g. {list(extra)[:3]}")

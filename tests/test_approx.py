@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import pandas as pd
 import pytest
 
-from conftest import data_dir
+from table_checks import data_dir
 from inboxlens.plans import approx, visitors
-from inboxlens.plans.approx import misra_gries
 from inboxlens.plans.context import LoadContext
 from inboxlens.plans.engagement import open_delays
 from inboxlens.plans.statistics import statistics_rows
@@ -49,12 +47,3 @@ def test_heavy_addresses_cover_hot_ones(spark, folder):
     assert {e for e, s in exact.items() if s >= 0.01} <= set(est)
     assert all(exact[e] >= 0.005 for e in est)
     assert all(abs(est[e] - exact[e]) <= 0.001 for e in est)
-
-
-def test_misra_gries_bound_on_made_up_stream():
-    # Made-up addresses: one heavy, many light, spread over several batches.
-    batches = [pd.DataFrame({"email": ["hot"] * 300 + [f"u{i}" for i in range(700)]}) for _ in range(5)]
-    out = next(misra_gries(50)(iter(batches)))
-    counts = dict(zip(out["email"], out["count"]))
-    assert 1500 - 5000 / 51 <= counts["hot"] <= 1500
-    assert len(counts) <= 50

@@ -7,6 +7,8 @@ import os
 import tempfile
 
 from builders import HEADER, golden_files, split_line
+from pyspark.sql import functions as F
+from inboxlens.sources.csv_folder import parse_fields
 from inboxlens.plans import visitors
 from inboxlens.sources.csv_folder import read_report_folder
 
@@ -102,3 +104,10 @@ def test_raw_bytes_archive_round_trip(spark):
             data = fh.read()
         assert bytes(archived[name]["content"]) == data
         assert archived[name]["sha256"] == hashlib.sha256(data).hexdigest()
+
+
+def test_every_field_of_a_wide_line_is_read(spark):
+    # A made-up line of 70 fields, some quoted.
+    line = ",".join(["", '"a,b"', '"say ""x"""', *(f"f{i}" for i in range(67))])
+    fields = spark.createDataFrame([(line,)], "value string").select(parse_fields(F.col("value"))).first()[0]
+    assert fields == ["", "a,b", 'say "x"', *(f"f{i}" for i in range(67))]

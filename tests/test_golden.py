@@ -95,7 +95,7 @@ def test_unlogged_run_is_invisible(spark, golden_root):
 
 def test_broadcast_merge_equals_shuffled_merge(spark):
     """The small-batch merge (stored table never shuffled) gives the full outer join's rows."""
-    from conftest import data_dir
+    from table_checks import data_dir
     from inboxlens.operators.state import upsert_visitors
     from inboxlens.plans.visitors import _new_batch_context
 
@@ -109,7 +109,7 @@ def test_broadcast_merge_equals_shuffled_merge(spark):
 
 
 def test_visitor_changes_match_the_merge(spark):
-    from conftest import data_dir
+    from table_checks import data_dir
     from inboxlens.plans.visitors import upsert_visitors as upsert_job, visitor_changes
 
     root = data_dir("sf0.001")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from inboxlens.operators import manifest
 from inboxlens.operators.numbering import dense_ids
 from inboxlens.plans.statistics import assign_audit_columns

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from conftest import data_dir
+from table_checks import data_dir
 from inboxlens.operators.state import upsert_visitors
 from inboxlens.plans import visitors
 from inboxlens.plans.context import LoadContext

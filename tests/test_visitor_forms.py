@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from inboxlens.contract import DEFAULT_AS_OF
 from inboxlens.operators.visitors import build_visitors, combine_per_file, visitors_by_joins
 from inboxlens.plans.context import LoadContext
