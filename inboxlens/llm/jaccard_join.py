@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.llm.components import connected_components
-from inboxlens.llm.symbols import LOWER_BYTES, WHITE_SPACE, mixed, run_hashes, word_bounds, word_hashes
+from inboxlens.llm.symbols import (
+    LOWER_BYTES, WHITE_SPACE, mixed, packed, run_hashes, unpacked, word_bounds, word_hashes,
+)
 from inboxlens.llm.tables import read_table
 from inboxlens.session import new_output_dir, work_dir
 
@@ -27,6 +29,7 @@ SHINGLE = 5
 SHARE, PART = 75, 100
 CELLS = 1 << 20
 LONGEST_MATCH = 4
+LEADER_TURNS = 1
 BATCH_BYTES = 2_000_000
 
 
@@ -158,7 +161,10 @@ def id_filter(ids: DataFrame) -> np.ndarray:
 
 
 def wanted_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The sets (id, tokens) of the documents in ``wanted`` (doc), and perhaps of a few more."""
+    """The sets (id, tokens) of the documents in ``wanted`` (doc), and perhaps of a few more.
+
+    48 bits of each hash are enough to compare two sets.
+    """
     chosen = docs.sparkSession.sparkContext.broadcast(id_filter(wanted))
 
     def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +173,7 @@ def wanted_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             at = _place(batch.column(0).to_numpy())
             known = (chosen.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1
             for ids, sets in _by_batch([batch.filter(pa.array(known.astype(bool)))]):
-                yield _batch({"id": ids, "tokens": [s.tobytes() for s in sets]}, "long binary")
+                yield _batch({"id": ids, "tokens": [packed(s >> np.uint64(16)) for s in sets]}, "long binary")
 
     return stored(docs.mapInArrow(as_sets, "id long, tokens binary"))
 
@@ -178,7 +184,7 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         for batch in batches:
             kept = []
             for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = (np.frombuffer(v.as_py(), np.uint64) for v in (x, y))
+                x, y = (unpacked(v.as_py()) for v in (x, y))
                 both = np.sort(np.concatenate([x, y]))
                 shared = int((both[1:] == both[:-1]).sum())
                 kept.append(PART * shared >= SHARE * (len(x) + len(y) - shared))
@@ -189,11 +195,18 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
 
 
-def leader_pairs(labelled: DataFrame) -> DataFrame:
-    """Each document with the earlier one that comes first in most of its shared tokens."""
-    leaders = labelled.groupBy("token").agg(F.min("doc").alias("leader"))
-    met = labelled.join(leaders, "token").where("doc > leader").groupBy("doc", "leader").agg(F.count("*").alias("n"))
-    return met.groupBy(F.col("doc").alias("b")).agg(F.max_by("leader", F.struct("n", -F.col("leader"))).alias("a")).select("a", "b")
+def leader_pairs(labelled: DataFrame, turn: int) -> DataFrame:
+    """Each document with one leader from another group: the one it shares most tokens with.
+
+    Every token has one leader, another in each turn; so there are no more pairs than documents.
+    """
+    leaders = (labelled.groupBy("token").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.min_by(F.struct("doc", "component"), F.xxhash64("component", F.lit(turn))).alias("leader")).where("low < high"))
+    met = (labelled.join(leaders, "token").where("component <> leader.component")
+           .groupBy("doc", F.col("leader.doc").alias("leader")).agg(F.count("*").alias("n")))
+    best = met.groupBy("doc").agg(F.max_by("leader", F.struct("n", -F.col("leader"))).alias("leader"))
+    return best.select(F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b")).distinct()
 
 
 def remaining_pairs(labelled: DataFrame) -> DataFrame:
@@ -237,8 +250,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     links = None
     groups = firsts.select("doc", "n", F.col("doc").alias("component"))
-    for find_pairs in (leader_pairs, remaining_pairs):
-        pairs = stored(find_pairs(shared.join(groups, "doc")))
+    for turn in range(LEADER_TURNS + 1):
+        labelled = shared.join(groups, "doc")
+        pairs = stored(leader_pairs(labelled, turn) if turn < LEADER_TURNS else remaining_pairs(labelled))
         sets = wanted_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc")))
         found = stored(verified(pairs, sets))
         links = found if links is None else links.unionByName(found)

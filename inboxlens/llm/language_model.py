@@ -16,7 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inboxlens.llm.symbols import LOWER_BYTES, WHITE_SPACE, mixed, word_bounds, word_hashes
+from inboxlens.llm.symbols import (
+    LOWER_BYTES, WHITE_SPACE, mixed, packed, unpacked, word_bounds, word_hashes,
+)
 from inboxlens.llm.tables import read_table
 
 DOCUMENTS_A_GROUP, HASHED_AT_ONCE = 2048, 2_000_000
@@ -31,17 +33,6 @@ SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tok
 BIGRAMS, WORDS, TOTALS = 0, 1, 2
 
 
-def packed(words: np.ndarray) -> bytes:
-    """48-bit numbers in six bytes each."""
-    return words.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
-
-
-def unpacked(held: bytes) -> np.ndarray:
-    out = np.zeros((len(held) // 6, 8), np.uint8)
-    out[:, :6] = np.frombuffer(held, np.uint8).reshape(-1, 6)
-    return out.reshape(-1).view("<u8")
-
-
 def _rows(schema: str, rows: list[tuple]) -> pa.Table:
     names, kinds = zip(*(x.split() for x in schema.split(", ")), strict=True)
     types = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "double": pa.float64(), "boolean": pa.bool_(),
