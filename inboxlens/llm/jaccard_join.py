@@ -29,7 +29,6 @@ SHINGLE = 5
 SHARE, PART = 75, 100
 CELLS = 1 << 20
 LONGEST_MATCH = 4
-LEADER_TURNS = 1
 BATCH_BYTES = 2_000_000
 
 
@@ -153,19 +152,19 @@ def id_filter(ids: DataFrame) -> np.ndarray:
         bits[rows["bit"].to_numpy()] = True
         return pa.table({"slice": rows["slice"][:1], "bits": [np.packbits(bits).tobytes()]})
 
-    out = np.zeros(1 << 26, bool)
+    out = np.zeros((64, 1 << 17), np.uint8)
     for row in (ids.mapInArrow(places, "slice long, bit long").distinct()
                 .groupBy("slice").applyInArrow(bitmap, "slice long, bits binary").toLocalIterator()):
-        out[row["slice"] << 20:(row["slice"] + 1) << 20] = np.unpackbits(np.frombuffer(row["bits"], np.uint8))
-    return np.packbits(out)
+        out[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
+    return out.ravel()
 
 
-def wanted_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The sets (id, tokens) of the documents in ``wanted`` (doc), and perhaps of a few more.
+def sets_of(docs: DataFrame, places: np.ndarray) -> DataFrame:
+    """The sets (id, tokens) of all documents with a place in the bitmap ``places``.
 
     48 bits of each hash are enough to compare two sets.
     """
-    chosen = docs.sparkSession.sparkContext.broadcast(id_filter(wanted))
+    chosen = docs.sparkSession.sparkContext.broadcast(places)
 
     def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,27 +189,42 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 kept.append(PART * shared >= SHARE * (len(x) + len(y) - shared))
             yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
 
-    return (pairs.join(sets.select(F.col("id").alias("b"), F.col("tokens").alias("y")), "b")
-            .join(sets.select(F.col("id").alias("a"), F.col("tokens").alias("x")), "a")
+    def side(name: str, tokens: str) -> DataFrame:
+        return sets.select(F.col("id").alias(name), F.col("tokens").alias(tokens)).join(pairs.select(name).distinct(), name, "left_semi")
+
+    return (pairs.join(side("b", "y"), "b").join(side("a", "x"), "a")
             .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
 
 
-def leader_pairs(labelled: DataFrame, turn: int) -> DataFrame:
+def reaches(shared: DataFrame) -> DataFrame:
+    """How often each document meets others through its tokens; the middle of a group of copies does most."""
+    sizes = shared.groupBy("token").agg(F.count("*").alias("size"))
+    return shared.join(sizes, "token").groupBy("doc").agg(F.sum("size").alias("reach"))
+
+
+def leader_pairs(labelled: DataFrame) -> DataFrame:
     """Each document with one leader from another group: the one it shares most tokens with.
 
-    Every token has one leader, another in each turn; so there are no more pairs than documents.
+    Every token has one leader, the document that meets most others; so there
+    are no more pairs than documents.
     """
     leaders = (labelled.groupBy("token").agg(
         F.min("component").alias("low"), F.max("component").alias("high"),
-        F.min_by(F.struct("doc", "component"), F.xxhash64("component", F.lit(turn))).alias("leader")).where("low < high"))
-    met = (labelled.join(leaders, "token").where("component <> leader.component")
+        F.max_by(F.struct("doc", "component", "n"), F.struct("reach", "doc")).alias("leader"))
+        .where("low < high").select("token", "leader"))
+    met = (labelled.join(leaders, "token").where(
+        f"component <> leader.component and {PART} * least(n, leader.n) >= {SHARE} * greatest(n, leader.n)")
            .groupBy("doc", F.col("leader.doc").alias("leader")).agg(F.count("*").alias("n")))
     best = met.groupBy("doc").agg(F.max_by("leader", F.struct("n", -F.col("leader"))).alias("leader"))
     return best.select(F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b")).distinct()
 
 
 def remaining_pairs(labelled: DataFrame) -> DataFrame:
-    """All pairs of documents in different groups that share as many prefix tokens as either asks for."""
+    """All pairs of documents in different groups that share enough prefix tokens.
+
+    That is as many as either asks for, and enough to be similar if all tokens
+    behind one of the prefixes were shared too.
+    """
     open_tokens = (labelled.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                    .where("low < high").select("token"))
     open_ = labelled.join(open_tokens, "token")
@@ -219,8 +233,9 @@ def remaining_pairs(labelled: DataFrame) -> DataFrame:
     return (left.join(right, "token").where(
         f"component_a < component_b and {PART} * least(n_a, n_b) >= {SHARE} * greatest(n_a, n_b)")
             .groupBy(F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b"))
-            .agg(F.count("*").alias("shared"), F.first(F.least("need_a", "need_b")).alias("need"))
-            .where("shared >= need").select("a", "b"))
+            .agg(F.count("*").alias("shared"), F.first(F.least("need_a", "need_b")).alias("need"), F.first(F.expr("n_a + n_b")).alias("n"),
+                 F.first(F.expr(f"greatest(ceil({SHARE} * n_a / {PART}) - need_a, ceil({SHARE} * n_b / {PART}) - need_b)")).alias("behind"))
+            .where(f"shared >= need and {PART + SHARE} * (shared + behind) >= {SHARE} * n").select("a", "b"))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -248,16 +263,21 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
               .join(firsts, "doc", "left_semi").distinct())
     shared = stored(shared)
 
-    links = None
-    groups = firsts.select("doc", "n", F.col("doc").alias("component"))
-    for turn in range(LEADER_TURNS + 1):
+    links = sets = None
+    known = np.zeros(1 << 23, np.uint8)
+    firsts = stored(firsts.join(reaches(shared), "doc", "left"))
+    groups = firsts.withColumn("component", F.col("doc"))
+    for find_pairs in (leader_pairs, remaining_pairs):
         labelled = shared.join(groups, "doc")
-        pairs = stored(leader_pairs(labelled, turn) if turn < LEADER_TURNS else remaining_pairs(labelled))
-        sets = wanted_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc")))
+        pairs = stored(find_pairs(labelled))
+        new = id_filter(pairs.select(F.explode(F.array("a", "b")).alias("doc"))) & ~known
+        if sets is None or new.any():
+            more = sets_of(docs, new)
+            sets, known = more if sets is None else sets.unionByName(more), known | new
         found = stored(verified(pairs, sets))
         links = found if links is None else links.unionByName(found)
         named = connected_components(links).withColumnRenamed("node", "doc")
-        groups = stored(firsts.join(named, "doc", "left").select("doc", "n", F.coalesce("component", "doc").alias("component")))
+        groups = stored(firsts.join(named, "doc", "left").withColumn("component", F.coalesce("component", "doc")))
     return (members.join(groups.select(F.col("doc").alias("first_id"), "component"), "first_id", "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")))
 
