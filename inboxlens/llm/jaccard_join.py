@@ -219,37 +219,36 @@ def leader_pairs(labelled: DataFrame) -> DataFrame:
     return best.select(F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b")).distinct()
 
 
-def enough_shared(met: DataFrame, pair: list[str]) -> DataFrame:
-    """The pairs that share enough tokens; ``met`` has a row (n and need of both sides) for each shared one.
+def remaining_pairs(labelled: DataFrame) -> DataFrame:
+    """All pairs of documents in different groups that share enough prefix tokens.
 
     That is as many as either asks for, and enough to be similar if all tokens
     behind one of the prefixes were shared too.
-    """
-    behind = f"greatest(ceil({SHARE} * n_a / {PART}) - need_a, ceil({SHARE} * n_b / {PART}) - need_b)"
-    return (met.where(f"{PART} * least(n_a, n_b) >= {SHARE} * greatest(n_a, n_b)")
-            .groupBy(*pair).agg(F.count("*").alias("shared"), F.min(F.least("need_a", "need_b")).alias("need"),
-                                F.first(F.expr("n_a + n_b")).alias("n"), F.max(F.expr(behind)).alias("behind"))
-            .where(f"shared >= need and {PART + SHARE} * (shared + behind) >= {SHARE} * n").select(*pair))
-
-
-def remaining_pairs(labelled: DataFrame) -> DataFrame:
-    """All pairs of documents in different groups that share enough prefix tokens.
 
     A group's documents with equally many shingles form a block. A block has
     the tokens of all its documents, so two blocks share at least as many as any
-    two of their documents. Documents are only paired where their blocks share
-    enough; others meet a large group once, not once for each of its members.
+    two of their documents. Only where blocks share enough are the prefixes of
+    their documents compared, once for each pair.
     """
-    def sides(rows: DataFrame, columns: list[str]) -> list[DataFrame]:
-        return [rows.select("token", *(F.col(c).alias(f"{c}_{side}") for c in columns)) for side in "ab"]
-
-    block = ["component", "n"]
-    both = [f"{c}_{side}" for side in "ab" for c in block]
-    left, right = sides(labelled.groupBy("token", *block).agg(F.min("need").alias("need")), [*block, "need"])
-    blocks = stored(enough_shared(left.join(right, "token").where("component_a < component_b"), both))
-    left, right = sides(labelled, ["doc", *block, "need"])
-    met = blocks.join(left, both[:2]).join(right, ["token", *both[2:]])
-    return enough_shared(met, ["doc_a", "doc_b"]).select(F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b"))
+    behind = f"greatest(ceil({SHARE} * n_a / {PART}) - need_a, ceil({SHARE} * n_b / {PART}) - need_b)"
+    enough = f"shared >= need and {PART + SHARE} * (shared + behind) >= {SHARE} * (n_a + n_b)"
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*(F.col(c).alias(c if c == "token" else f"{c}_{name}") for c in rows.columns))
+
+    block_a, block_b = (["component_a", "n_a"], ["component_b", "n_b"])
+    tokens = labelled.groupBy("token", "component", "n").agg(F.min("need").alias("need"))
+    blocks = stored(
+        side(tokens, "a").join(side(tokens, "b"), "token")
+        .where(f"component_a < component_b and {PART} * least(n_a, n_b) >= {SHARE} * greatest(n_a, n_b)")
+        .groupBy(*block_a, *block_b).agg(F.count("*").alias("shared"), F.min(F.least("need_a", "need_b")).alias("need"),
+                                         F.max(F.expr(behind)).alias("behind"))
+        .where(enough).select(*block_a, *block_b))
+    prefixes = labelled.groupBy("doc", "component", "n", "need").agg(F.collect_list("token").alias("tokens"))
+    return (blocks.join(side(prefixes, "a"), block_a).join(side(prefixes, "b"), block_b)
+            .selectExpr("least(doc_a, doc_b) a", "greatest(doc_a, doc_b) b", "n_a", "n_b", "least(need_a, need_b) need",
+                        f"{behind} behind", "size(array_intersect(tokens_a, tokens_b)) shared")
+            .where(enough).select("a", "b"))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
