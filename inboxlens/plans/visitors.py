@@ -152,10 +152,14 @@ def upsert_visitors(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_
 
 def upsert_visitors_corrected(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
                               run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    """Corrected merge: lower-cased keys, true first/last visits, counters reset by period."""
-    ctx = _new_batch_context(spark, root, "corrected")
+    """Corrected merge: lower-cased keys, true first/last visits, counters reset by period.
+
+    It takes the same files as the plain merge.
+    """
+    ctx = _new_batch_context(spark, root, "parity")
+    batch = visitors.build_visitors(visitors.visit_rows(ctx.accepted_bound, "corrected"), as_of, "corrected")
     previous = ctx.tables.ledger.agg(F.max("as_of")).first()[0]
-    merged = state.upsert_visitors_corrected(ctx.tables.state, ctx.visitors(as_of), run_time, previous, as_of)
+    merged = state.upsert_visitors_corrected(ctx.tables.state, batch, run_time, previous, as_of)
     return _write_snapshot(spark, merged, "visitors-upsert-corrected")
 
 
