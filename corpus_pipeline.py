@@ -40,7 +40,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenize the texts and pack them into sequences; one row per piece."""
+    """Tokenize the texts and pack them into sequences; one row per piece, with its token ids."""
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 

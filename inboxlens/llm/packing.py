@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 import struct
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,11 +20,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from inboxlens.llm.tables import number_within, read_table
-from inboxlens.session import work_dir
+from inboxlens.session import new_output_dir
 
 SEQUENCE, STEP, END_ID = 4096, 16, 2
-PIECES = "start long, length long, ids_crc32 long, doc_tokens long"
-CACHED_WORDS = 800_000
+PIECES = "start long, length long, ids binary, doc_tokens long"
+CACHED_WORDS, BYTES_A_BATCH = 800_000, 32 << 20
 
 
 class CachedTokenizer:
@@ -75,25 +74,30 @@ def worker_tokenizer(definition: str) -> CachedTokenizer:
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Pieces of at most SEQUENCE tokens of each document, which ends with END_ID. Null counts as empty."""
+    """Pieces of at most SEQUENCE tokens of each document, which ends with END_ID. Null counts as empty.
+
+    ``ids`` holds a piece's token ids, four little-endian bytes each.
+    """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = worker_tokenizer(definition.value)
         for batch in batches:
-            from_row, rows = [], []
+            from_row, rows, held = [], [], 0
             for row, value in enumerate(batch.column(1)):
                 ids = tokenizer.encode(value.as_py() or "") + END_ID.to_bytes(4, "little")
-                n = len(ids) // 4
+                n, held = len(ids) // 4, held + len(ids)
                 for start in range(0, n, SEQUENCE):
-                    piece = ids[4 * start:4 * (start + SEQUENCE)]
                     from_row.append(row)
-                    rows.append((start, len(piece) // 4, zlib.crc32(piece), n))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(from_row, pa.int64())),
-                 *(pa.array([r[k] for r in rows], pa.int64()) for k in range(4))],
-                names=["key", "start", "length", "ids_crc32", "doc_tokens"])
+                    rows.append((start, min(SEQUENCE, n - start), ids[4 * start:4 * (start + SEQUENCE)], n))
+                if held > BYTES_A_BATCH or row == batch.num_rows - 1:
+                    types = (pa.int64(), pa.int64(), pa.binary(), pa.int64())
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(pa.array(from_row, pa.int64())),
+                         *(pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), types, strict=True))],
+                        names=["key", "start", "length", "ids", "doc_tokens"])
+                    from_row, rows, held = [], [], 0
 
     kind = docs.schema[key].dataType.simpleString()
     return (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
@@ -164,8 +168,12 @@ def cutting_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> li
 
 
 def pack_pieces(pieces: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to each piece. ``pieces`` is read several times: store it first."""
-    sized = pieces.withColumn("size_class", F.ceil(F.col("length") / STEP).cast("int"))
+    """Add ``sequence_id`` and ``offset`` to each piece. ``pieces`` is read several times: store it first.
+
+    Places are found without the token ids, which are moved only once: ``piece``
+    tells pieces apart, and ``ids_hash`` orders those with the same key and start.
+    """
+    sized = pieces.select("piece", key, "start", "length", "ids_hash", F.ceil(F.col("length") / STEP).cast("int").alias("size_class"))
     histogram = sorted((r["size_class"], r["count"]) for r in sized.groupBy("size_class").count().collect())
     sizes, demand = (np.array([h[k] for h in histogram], np.int64) for k in (0, 1))
     slots, sequence, filled = [], 0, np.zeros(len(sizes), np.int64)
@@ -177,23 +185,28 @@ def pack_pieces(pieces: DataFrame, key: str = "doc_id") -> DataFrame:
         sequence += times
     places = pieces.sparkSession.createDataFrame(
         slots, "slot_class int, first_rank long, end_rank long, each long, first_sequence long")
-    ranked = number_within(sized, "size_class", [key, "start", "ids_crc32"], "size_rank")
+    ranked = number_within(sized, "size_class", [key, "start", "ids_hash"], "size_rank")
     placed = ranked.join(F.broadcast(places), F.expr(
         "size_class = slot_class and size_rank >= first_rank and size_rank < end_rank"))
     before = (Window.partitionBy("sequence_id").orderBy(F.desc("length"), key, "start", "size_rank")
               .rowsBetween(Window.unboundedPreceding, -1))
-    return (placed.withColumn("sequence_id", F.expr("first_sequence + (size_rank - first_rank) div each"))
-            .withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
-            .select(*pieces.columns, "sequence_id", "offset"))
+    found = (placed.withColumn("sequence_id", F.expr("first_sequence + (size_rank - first_rank) div each"))
+             .withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
+             .select("piece", "sequence_id", "offset"))
+    return pieces.join(found, "piece").drop("piece", "ids_hash")
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Tokenize and pack all documents; one row per piece."""
-    work_dir(docs.sparkSession)
-    return pack_pieces(token_pieces(docs, tokenizer_file).checkpoint())
+    """Tokenize and pack all documents; one row per piece, with its token ids."""
+    path = new_output_dir(docs.sparkSession, "token-pieces")
+    (token_pieces(docs, tokenizer_file)
+     .withColumns({"piece": F.monotonically_increasing_id(), "ids_hash": F.crc32("ids")})
+     .write.parquet(path, compression="zstd"))
+    return pack_pieces(docs.sparkSession.read.parquet(path))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Where every piece of every document lies in the training sequences."""
-    return pack_documents(read_table(spark, folder, "documents"),
-                          os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Where every piece of every document lies in the training sequences, with a checksum of its token ids."""
+    packed = pack_documents(read_table(spark, folder, "documents"),
+                            os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")

@@ -141,7 +141,7 @@ def test_packing_keeps_every_token_once(docs, texts):
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for row in packing.pack_documents(docs, path).collect():
         piece = ids[row.doc_id][row.start:row.start + row.length]
-        assert zlib.crc32(b"".join(x.to_bytes(4, "little") for x in piece)) == row.ids_crc32
+        assert row.ids == b"".join(x.to_bytes(4, "little") for x in piece)
         by_doc[row.doc_id].append((row.start, row.length))
         by_sequence[row.sequence_id].append((row.offset, row.length))
     for spans, size in [*((s, len(ids[i])) for i, s in by_doc.items()), *((s, None) for s in by_sequence.values())]:
