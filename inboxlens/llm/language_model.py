@@ -1,15 +1,17 @@
-"""Scores texts with a word bigram model: interpolated modified Kneser-Ney, learnt from the corpus itself.
+"""Scores texts with a word n-gram model: interpolated modified Kneser-Ney, learnt from the corpus itself.
 
-Counts are gathered in shards by context word. A shard keeps its bigrams as
-sorted arrays of hashes in a memory-mapped file, and looks up there what groups
-of documents ask for. Every group sends each of its distinct bigrams once, and
-gets counts back, so neither texts nor the whole model meet in one place.
+Runs of words are counted in shards by the word before the last, so that a shard
+knows all there is to know about its runs and about their shorter endings. It
+keeps them as sorted arrays of hashes in a memory-mapped file, and looks up there
+what groups of documents ask for. Every group sends each of its distinct runs
+once, and gets counts back, so neither texts nor the whole model meet in one place.
 """
 
 from __future__ import annotations
 
 import tempfile
 import zlib
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,33 +25,42 @@ from inboxlens.llm.tables import read_table
 
 DOCUMENTS_A_GROUP, HASHED_AT_ONCE = 2048, 2_000_000
 FOLDS, HELD_OUT = 7, 2
+#: Words in the longest runs counted.
+ORDER = 3
 #: Words are known by 48 bits of a hash; these two stand for the edges of a text.
 BEGIN, END = np.uint64(1), np.uint64(2)
 
-ASKED = "kind int, shard int, part int, contexts binary, followers binary, words binary, counts binary"
+ASKED = "kind int, shard int, part int, words binary, places array<binary>, sizes array<binary>"
 GIVEN = "kind int, shard int, part int, a binary, b binary, c binary, totals array<long>"
 SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
           "score double")
-BIGRAMS, WORDS, TOTALS = 0, 1, 2
+RUNS, WORDS, TOTALS = 0, 1, 2
 
 
 def _rows(schema: str, rows: list[tuple]) -> pa.Table:
     names, kinds = zip(*(x.split() for x in schema.split(", ")), strict=True)
     types = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "double": pa.float64(), "boolean": pa.bool_(),
-             "array<long>": pa.list_(pa.int64())}
+             "array<long>": pa.list_(pa.int64()), "array<binary>": pa.list_(pa.binary())}
     columns = zip(*rows, strict=True) if rows else [[] for _ in names]
     return pa.Table.from_arrays([pa.array(list(c), types[k]) for c, k in zip(columns, kinds, strict=True)], names=names)
 
 
+def narrow(numbers: np.ndarray) -> np.ndarray:
+    """The same numbers in as few bytes each as the largest needs."""
+    size = next(n for n in (1, 2, 4, 8) if not int(numbers.max(initial=0)) >> 8 * n)
+    return np.ascontiguousarray(numbers, f"<u{size}")
+
+
 def squeezed(numbers: np.ndarray) -> bytes:
-    """Counts are mostly small, so they shrink to a fraction."""
-    return zlib.compress(np.ascontiguousarray(numbers, "<u8" if numbers.max(initial=0) >> 32 else "<u4").tobytes() +
-                         bytes([8 if numbers.max(initial=0) >> 32 else 4]), 1)
+    """Counts are mostly small, so they shrink to a fraction; their high bytes lie together."""
+    held = narrow(numbers)
+    return zlib.compress(held.view(np.uint8).reshape(-1, held.itemsize).T.tobytes() + bytes([held.itemsize]), 1)
 
 
 def spread(held: bytes) -> np.ndarray:
-    data = zlib.decompress(held)
-    return np.frombuffer(data[:-1], f"<u{data[-1]}").astype(np.int64)
+    data = np.frombuffer(zlib.decompress(held), np.uint8)
+    size = int(data[-1])
+    return np.ascontiguousarray(data[:-1].reshape(size, -1).T).view(f"<u{size}").reshape(-1).astype(np.int64)
 
 
 class HashArrays:
@@ -57,11 +68,13 @@ class HashArrays:
 
     def __init__(self, keys: np.ndarray, *values: np.ndarray):
         self.file = tempfile.TemporaryFile()
-        for array in (keys, *values):
-            self.file.write(np.ascontiguousarray(array, np.uint64).tobytes())
+        self.arrays, written = [keys, *map(narrow, values)], 0
+        for array in self.arrays:
+            self.file.write(array.tobytes())
         self.file.flush()
-        shape = (1 + len(values), len(keys))
-        self.arrays = np.memmap(self.file, np.uint64, "r", shape=shape) if len(keys) else np.zeros(shape, np.uint64)
+        for k, array in enumerate(self.arrays if len(keys) else []):
+            self.arrays[k] = np.memmap(self.file, array.dtype, "r", written, array.shape)
+            written += array.nbytes
 
     def find(self, keys: np.ndarray) -> list[np.ndarray]:
         """The values of each key; 0 where it is unknown."""
@@ -75,22 +88,22 @@ class HashArrays:
         return [np.where(known, values[at], 0).astype(np.int64) for values in self.arrays[1:]]
 
 
-def pair_keys(contexts: np.ndarray, followers: np.ndarray) -> np.ndarray:
-    return mixed(mixed(contexts) + followers)
-
-
 def summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     """Distinct keys in order, the sum of each value, and a place where each key occurs."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     ranked = keys[order]
     first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])) if len(keys) else np.zeros(0, np.int64)
     return (ranked[first], *(np.add.reduceat(v[order], first) if len(keys) else v for v in values), order[first])
 
 
 class TextGroup:
-    """The tokens of a group of documents, and its distinct words and bigrams in the order of their shards."""
+    """The tokens of a group of documents, and its distinct words and runs of words in the order of their shards.
+
+    The runs form a tree: first the word before the last, then those further
+    back, then the last. ``heads`` has the first run of every node, by level.
+    """
 
-    def __init__(self, docs: pa.Table, shards: int):
+    def __init__(self, docs: pa.Table, shards: int, order: int):
         rows = sorted(((i, t or "") for i, t in zip(docs["doc_id"].to_pylist(), docs["text"].to_pylist(), strict=True)),
                       key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
         self.ids = [i for i, _ in rows]
@@ -106,76 +119,116 @@ class TextGroup:
                 counts.append(np.diff(np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts])), prepend=0))
                 texts, size = [], 0
         words, lengths = np.concatenate(tokens), np.concatenate(counts)
-        ends = np.cumsum(lengths)
-        self.followers = np.insert(words, ends, END)
-        self.contexts = np.insert(words, ends - lengths, BEGIN)
         self.lengths = lengths + 1
-        self.doc = np.repeat(np.arange(len(rows)), self.lengths)
-        trained = (~self.held_out[self.doc]).astype(np.int64)
-        self.word_list, self.word_of = np.unique(self.followers, return_inverse=True)
-        keys = pair_keys(self.contexts, self.followers)
-        _, pair_counts, at = summed(keys, trained)
-        by = np.lexsort((self.followers[at], self.contexts[at], self.contexts[at] % np.uint64(shards)))
-        self.at, self.pair_counts = at[by], pair_counts[by]
-        place = np.empty(len(at), np.int64)
-        place[by] = np.arange(len(at))
-        self.pair_of = place[np.searchsorted(np.sort(keys[at]), keys)]
-        contexts = self.contexts[self.at]
-        self.pair_bounds = np.searchsorted((contexts % np.uint64(shards)).astype(np.int64), np.arange(shards + 1))
-        self.new_context = np.concatenate([[True], contexts[1:] != contexts[:-1]])
-        order = np.argsort(self.word_list % np.uint64(shards), kind="stable")
-        self.word_order = order
-        self.word_bounds = np.searchsorted((self.word_list[order] % np.uint64(shards)).astype(np.int64), np.arange(shards + 1))
-
-
-def ask(docs: pa.Table, shards: int) -> pa.Table:
-    group, part, rows = TextGroup(docs, shards), docs["part"][0].as_py(), []
+        doc = np.repeat(np.arange(len(rows)), self.lengths)
+        at = np.arange(len(doc)) + (order - 1) * (doc + 1)
+        padded = np.full(len(doc) + (order - 1) * len(rows), BEGIN)
+        padded[at] = np.insert(words, np.cumsum(lengths), END)
+        found, place = np.unique(padded, return_inverse=True)
+        by = np.argsort(found % np.uint64(shards), kind="stable")
+        self.words, moved = found[by], np.empty(len(by), np.int64)
+        moved[by] = np.arange(len(by))
+        place = moved[place]
+        self.word_bounds = np.searchsorted(self.words % np.uint64(shards), np.arange(shards + 1).astype(np.uint64))
+        columns = [*(place[at - back] for back in range(1, order)), place[at]]
+        code, codes = columns[0], len(found)
+        for column in columns[1:]:
+            if codes * len(found) >= 1 << 63:
+                code = np.unique(code, return_inverse=True)[1]
+                codes = int(code.max()) + 1
+            code, codes = code * len(found) + column, codes * len(found)
+        by = np.argsort(code)
+        new = np.concatenate([[True], np.diff(code[by]) != 0])
+        first = np.flatnonzero(new)
+        self.run_of = np.empty(len(by), np.int64)
+        self.run_of[by] = np.cumsum(new) - 1
+        self.run_counts = np.add.reduceat((~self.held_out[doc]).astype(np.int64)[by], first)
+        self.runs, self.heads, new = [column[by[first]] for column in columns], [], np.arange(len(first)) == 0
+        for column in self.runs:
+            new[1:] |= column[1:] != column[:-1]
+            self.heads.append(np.flatnonzero(new))
+        self.run_bounds = np.searchsorted(self.runs[0], self.word_bounds)
+
+    def heads_of(self, shard: int) -> list[np.ndarray]:
+        bounds = self.run_bounds[shard:shard + 2]
+        return [heads[slice(*np.searchsorted(heads, bounds))] for heads in self.heads]
+
+
+def ask(docs: pa.Table, shards: int, order: int) -> pa.Table:
+    group, part, rows = TextGroup(docs, shards, order), docs["part"][0].as_py(), []
     for shard in range(shards):
-        i, j = group.pair_bounds[shard:shard + 2]
+        i, j = group.run_bounds[shard:shard + 2]
         if j > i:
-            heads = np.flatnonzero(group.new_context[i:j])
-            rows.append((BIGRAMS, shard, part, packed(group.contexts[group.at[i + heads]]),
-                         squeezed(np.diff(np.append(heads, j - i))),
-                         packed(group.followers[group.at[i:j]]), squeezed(group.pair_counts[i:j])))
+            heads = group.heads_of(shard)
+            used, places = np.unique(np.concatenate([r[h] for r, h in zip(group.runs, heads, strict=True)]), return_inverse=True)
+            sizes = [np.diff(np.searchsorted(below, np.append(own, j))) for own, below in pairwise(heads)]
+            rows.append((RUNS, shard, part, packed(group.words[used]),
+                         [squeezed(x) for x in np.split(places, np.cumsum([len(h) for h in heads])[:-1])],
+                         [squeezed(x) for x in (*sizes, group.run_counts[i:j])]))
         i, j = group.word_bounds[shard:shard + 2]
         if j > i:
-            rows.append((WORDS, shard, part, None, None, packed(group.word_list[group.word_order[i:j]]), None))
+            rows.append((WORDS, shard, part, packed(group.words[i:j]), None, None))
     return _rows(ASKED, rows)
 
 
-def count_bigrams(asked: pa.Table, shards: int, for_groups: bool) -> pa.Table:
-    """A shard's bigrams: what each group asked for, or what each word's own shard needs to know."""
-    heads = [unpacked(x) for x in asked["contexts"].to_pylist()]
-    runs = [spread(x) for x in asked["followers"].to_pylist()]
-    words = [unpacked(x) for x in asked["words"].to_pylist()]
-    pairs = [pair_keys(np.repeat(h, r), w) for h, r, w in zip(heads, runs, words, strict=True)]
-    counts = np.concatenate([spread(x) for x in asked["counts"].to_pylist()])
-    keys, total, at = summed(np.concatenate(pairs), counts)
-    seen = total > 0
-    keys, total, at = keys[seen], total[seen], at[seen]
-    if not for_groups:
-        follower, types, tokens, _ = summed(np.concatenate(words)[at], np.ones(len(at), np.int64), total)
-        of = (follower % np.uint64(shards)).astype(np.int64)
-        sizes = [int((total == n).sum()) for n in (1, 2, 3, 4)]
-        rows = [(TOTALS, 0, None, b"", b"", b"", sizes)]
-        for shard in np.unique(of):
-            own = of == shard
-            rows.append((WORDS, int(shard), None, packed(follower[own]), squeezed(types[own]), squeezed(tokens[own]), [0] * 4))
-        return _rows(GIVEN, rows)
-    context = np.concatenate([np.repeat(h, r) for h, r in zip(heads, runs, strict=True)])[at]
-    of_context = HashArrays(*summed(context, total, *((total == n).astype(np.int64) for n in (1, 2)),
-                                    (total > 2).astype(np.int64))[:-1])
-    of_pair = HashArrays(keys, total)
-    rows = []
-    for part, own, asked_pairs in zip(asked["part"].to_pylist(), heads, pairs, strict=True):
-        rows.append((BIGRAMS, asked["shard"][0].as_py(), part, squeezed(of_pair.find(asked_pairs)[0]),
-                     squeezed(np.array(of_context.find(own))), None, None))
+class AskedRuns:
+    """What one group asks of a shard: hashes of its contexts and, for each length from 2, of its runs."""
+
+    def __init__(self, words: bytes, places: list[bytes], sizes: list[bytes]):
+        known = unpacked(words)
+        *before, self.followers = (known[spread(x)] for x in places)
+        *sizes, self.counts = (spread(x) for x in sizes)
+        self.contexts, of_runs, edges = [], [], []
+        for word, size in zip(before, sizes, strict=True):
+            self.contexts.append(mixed((of_runs[-1] if of_runs else np.uint64(0)) + word))
+            of_runs = [np.repeat(x, size) for x in (*of_runs, self.contexts[-1])]
+            edges = [np.repeat(x, size) for x in (*edges, word == BEGIN)]
+        #: By length: the context of each run, whether that starts before the text, and the run itself.
+        self.context_of, self.at_edge = of_runs, edges
+        self.keys = [mixed(context + self.followers) for context in of_runs]
+
+
+def count_runs(asked: pa.Table, shards: int, for_groups: bool) -> pa.Table:
+    """A shard's runs of words: what each group asked for, or what each word's own shard needs to know.
+
+    Only the longest runs count by occurrence. A shorter one counts by the
+    different words seen before it, or by occurrence where a text starts with it.
+    """
+    groups = [AskedRuns(*x) for x in zip(*(asked[c].to_pylist() for c in ("words", "places", "sizes")), strict=True)]
+    join = lambda arrays: np.concatenate(list(arrays))
+    at = np.flatnonzero(join(g.counts for g in groups))
+    count = tokens = join(g.counts for g in groups)[at]
+    sizes, of_runs, of_contexts = [], [], []
+    look_up = lambda table, asked_keys: [np.concatenate(table.find(keys)) for keys in asked_keys]
+    for k in reversed(range(len(groups[0].keys))):
+        if sizes:
+            count = np.where(join(g.at_edge[k] for g in groups)[at], count, 1)
+        keys, count, tokens, first = summed(join(g.keys[k] for g in groups)[at], count, tokens)
+        at = at[first]
+        sizes = [int((count == n).sum()) for n in (1, 2, 3, 4)] + sizes
+        if for_groups:
+            # One table at a time, as each goes with the call that reads it.
+            of_runs.insert(0, look_up(HashArrays(keys, count), (g.keys[k] for g in groups)))
+            seen = (count, *((count == n).astype(np.int64) for n in (1, 2)), (count > 2).astype(np.int64))
+            of_contexts.insert(0, look_up(HashArrays(*summed(join(g.context_of[k] for g in groups)[at], *seen)[:-1]),
+                                          (g.contexts[k] for g in groups)))
+    if for_groups:
+        return _rows(GIVEN, [
+            (RUNS, asked["shard"][0].as_py(), part, squeezed(join(counts)), squeezed(join(contexts)), None, None)
+            for part, counts, contexts in zip(
+                asked["part"].to_pylist(), zip(*of_runs, strict=True), zip(*of_contexts, strict=True), strict=True)])
+    follower, types, tokens, _ = summed(join(g.followers for g in groups)[at], np.ones(len(at), np.int64), tokens)
+    of = (follower % np.uint64(shards)).astype(np.int64)
+    rows = [(TOTALS, 0, None, b"", b"", b"", sizes)]
+    for shard in np.unique(of):
+        own = of == shard
+        rows.append((WORDS, int(shard), None, packed(follower[own]), squeezed(types[own]), squeezed(tokens[own]), None))
     return _rows(GIVEN, rows)
 
 
-def _bigram_counter(shards: int, for_groups: bool):
+def _run_counter(shards: int, for_groups: bool):
     def count(asked: pa.Table) -> pa.Table:
-        return count_bigrams(asked, shards, for_groups) if asked["kind"][0].as_py() == BIGRAMS else _rows(GIVEN, [])
+        return count_runs(asked, shards, for_groups) if asked["kind"][0].as_py() == RUNS else _rows(GIVEN, [])
 
     return count
 
@@ -196,69 +249,72 @@ def count_words(asked: pa.Table, known: pa.Table) -> pa.Table:
 
 
 def discounts(sizes: list[int]) -> np.ndarray:
-    """What modified Kneser-Ney takes off counts of 0, 1, 2 and more, from the numbers of bigrams seen 1 to 4 times."""
+    """What modified Kneser-Ney takes off counts of 0, 1, 2 and more, from the numbers of runs seen 1 to 4 times."""
     n1, n2, n3, n4 = (max(1, n) for n in sizes)
     share = n1 / (n1 + 2 * n2)
     return np.clip([0, 1 - 2 * share * n2 / n1, 2 - 3 * share * n3 / n2, 3 - 4 * share * n4 / n3], [0, .1, .1, .1], [0, .9, 1.8, 2.7])
 
 
-def score_group(docs: pa.Table, given: pa.Table, shards: int) -> pa.Table:
+def score_group(docs: pa.Table, given: pa.Table, shards: int, order: int) -> pa.Table:
     if not docs.num_rows:
         return _rows(SCORES, [])
-    group = TextGroup(docs, shards)
-    pair = np.zeros(len(group.at), np.int64)
-    context = np.zeros((4, len(group.at)), np.int64)
-    types, tokens = (np.zeros(len(group.word_list), np.int64) for _ in range(2))
+    group = TextGroup(docs, shards, order)
+    counts = np.zeros((order - 1, len(group.run_counts)), np.int64)
+    contexts = np.zeros((order - 1, 4, len(group.run_counts)), np.int64)
+    types, tokens = (np.zeros(len(group.words), np.int64) for _ in range(2))
     n = vocabulary = all_types = 0
-    sizes = [0] * 4
+    sizes = [0] * 4 * (order - 1)
     for row in given.to_pylist():
         if row["kind"] == TOTALS:
             n, vocabulary, all_types, *sizes = row["totals"]
-        elif row["kind"] == BIGRAMS:
-            i, j = group.pair_bounds[row["shard"]:row["shard"] + 2]
-            pair[i:j] = spread(row["a"])
-            context[:, i:j] = spread(row["b"]).reshape(4, -1)[:, np.cumsum(group.new_context[i:j]) - 1]
+        elif row["kind"] == RUNS:
+            i, j = group.run_bounds[row["shard"]:row["shard"] + 2]
+            counts[:, i:j] = spread(row["a"]).reshape(order - 1, -1)
+            held = spread(row["b"])
+            for k, heads in enumerate(group.heads_of(row["shard"])[:-1]):
+                own, held = held[:4 * len(heads)], held[4 * len(heads):]
+                contexts[k, :, i:j] = np.repeat(own.reshape(4, -1), np.diff(np.append(heads, j)), axis=1)
         else:
-            own = group.word_order[slice(*group.word_bounds[row["shard"]:row["shard"] + 2])]
+            own = slice(*group.word_bounds[row["shard"]:row["shard"] + 2])
             types[own], tokens[own] = spread(row["a"]), spread(row["b"])
-    off = discounts(sizes)
-    alone = ((types + 0.5) / (all_types + 0.5 * (vocabulary + 1)))[group.word_of]
-    count, (total, *seen) = pair[group.pair_of], context[:, group.pair_of]
-    rest = off[1] * seen[0] + off[2] * seen[1] + off[3] * seen[2]
-    some = np.maximum(total, 1)
-    chance = np.where(total > 0, (count - off[np.minimum(count, 3)] + rest * alone) / some, alone)
-    occurs = tokens[group.word_of]
+    chance = ((types + 0.5) / (all_types + 0.5 * (vocabulary + 1)))[group.runs[-1]]
+    for k, (count, (total, *seen)) in enumerate(zip(counts, contexts, strict=True)):
+        off = discounts(sizes[4 * k:4 * k + 4])
+        rest = off[1] * seen[0] + off[2] * seen[1] + off[3] * seen[2]
+        chance = np.where(total > 0, (count - off[np.minimum(count, 3)] + rest * chance) / np.maximum(total, 1), chance)
+    occurs = tokens[group.runs[-1]][group.run_of]
     first = np.cumsum(group.lengths) - group.lengths
     columns = (group.lengths, np.add.reduceat(occurs > 0, first, dtype=np.int64),
-               np.add.reduceat(np.log10((occurs + 1) / (n + vocabulary + 1)), first), np.add.reduceat(np.log10(chance), first))
+               np.add.reduceat(np.log10((occurs + 1) / (n + vocabulary + 1)), first), np.add.reduceat(np.log10(chance)[group.run_of], first))
     return _rows(SCORES, [(i, bool(out), int(a), int(b), n, float(c), float(d))
                           for i, out, a, b, c, d in zip(group.ids, group.held_out, *columns, strict=True)])
 
 
-def score_texts(docs: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """Score every text (doc_id, text); a seventh of the documents, by checksum of the id, teaches nothing.
 
     Null and empty texts consist of their end alone. Held-out words that
-    training never saw keep a small chance.
+    training never saw keep a small chance. Each word is judged by the
+    ``order`` - 1 words before it; ``order`` is at least 2.
     """
     parts = docs.count() // DOCUMENTS_A_GROUP + 1
     shards = max(4, parts // 2)
     groups = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int").alias("part")).groupBy("part")
-    asked = groups.applyInArrow(lambda t: ask(t, shards), ASKED)
+    asked = groups.applyInArrow(lambda t: ask(t, shards, order), ASKED)
     by_kind = asked.groupBy("kind", "shard")
-    counted = {flag: by_kind.applyInArrow(_bigram_counter(shards, flag), GIVEN) for flag in (True, False)}
+    counted = {flag: by_kind.applyInArrow(_run_counter(shards, flag), GIVEN) for flag in (True, False)}
     words = by_kind.cogroup(counted[False].groupBy("kind", "shard")).applyInArrow(count_words, GIVEN)
 
     def totals(given: DataFrame, n: int) -> DataFrame:
         sums = [F.coalesce(F.sum(F.get("totals", F.lit(k))), F.lit(0)) for k in range(n)]
         return given.where(F.col("kind") == TOTALS).agg(F.array(*sums).alias("totals"))
 
-    both = totals(words, 3).select(F.col("totals").alias("of_words")).join(totals(counted[False], 4), F.lit(True))
+    both = totals(words, 3).select(F.col("totals").alias("of_words")).join(totals(counted[False], 4 * (order - 1)), F.lit(True))
     to_all = both.select(
         F.lit(TOTALS).alias("kind"), F.lit(0).alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
         *(F.lit(None).cast("binary").alias(c) for c in "abc"), F.concat("of_words", "totals").alias("totals"))
     given = counted[True].unionByName(words.where(F.col("kind") == WORDS)).unionByName(to_all)
-    return groups.cogroup(given.groupBy("part")).applyInArrow(lambda d, g: score_group(d, g, shards), SCORES)
+    return groups.cogroup(given.groupBy("part")).applyInArrow(lambda d, g: score_group(d, g, shards, order), SCORES)
 
 
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:

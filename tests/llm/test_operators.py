@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -111,6 +112,34 @@ def test_language_model(docs, texts):
         assert row.score < 0
 
 
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_scores(docs, texts, order):
+    tokens = {i: ["<s>"] * (order - 1) + WORDS.findall(ascii_lower(t or "")) + ["</s>"] for i, t in texts.items()}
+    runs = lambda ws, n: [tuple(ws[k - n + 1:k + 1]) for k in range(order - 1, len(ws))]
+    counts = {order: Counter(r for i, ws in tokens.items() if zlib.crc32(str(i).encode()) % 7 != 2 for r in runs(ws, order))}
+    for n in reversed(range(1, order)):
+        counts[n] = Counter()
+        for run, count in counts[n + 1].items():
+            counts[n][run[1:]] += count if n > 1 and run[1] == "<s>" else 1
+    off, after = {}, {n: defaultdict(list) for n in counts}
+    for n in range(2, order + 1):
+        off[n] = language_model.discounts([sum(c == k for c in counts[n].values()) for k in (1, 2, 3, 4)])
+        for run, count in counts[n].items():
+            after[n][run[:-1]].append(count)
+
+    def chance(run):
+        n = len(run)
+        if n == 1:
+            return (counts[1][run] + 0.5) / (sum(counts[1].values()) + 0.5 * (len(counts[1]) + 1))
+        if not (seen := after[n][run[:-1]]):
+            return chance(run[1:])
+        rest = sum(off[n][min(c, 3)] for c in seen)
+        return (counts[n][run] - off[n][min(counts[n][run], 3)] + rest * chance(run[1:])) / sum(seen)
+
+    for row in language_model.score_texts(docs, order).collect():
+        assert row.score == pytest.approx(sum(math.log10(chance(r)) for r in runs(tokens[row.doc_id], order)))
+
+
 def test_benchmark_passages(spark, docs, texts):
     words_of = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(t or ""))
     items = {1: texts[22], 2: "ONE", 3: None, 4: "", 5: texts[6]}
