@@ -296,10 +296,22 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents without near copies of an earlier one; columns stay as they are."""
-    groups = near_duplicate_groups(docs.select("doc_id", "text"))
-    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("doc_id")).distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Exactly one row of each group of near copies, that with the least doc_id; columns stay as they are.
+
+    Rows that share a doc_id, or have none, are told apart by their texts. Of
+    rows equal in both, one stays. Rows without a doc_id come last in a group.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        groups = near_duplicate_groups(docs.select("doc_id", "text"))
+        others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("doc_id")).distinct()
+        return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("row"))
+    groups = (near_duplicate_groups(rows.select(F.col("key").alias("doc_id"), "row.text"))
+              .groupBy(F.col("doc_id").alias("key"), "component_id").agg(F.count("*").alias("copies")))
+    first = (rows.select("key", "row.doc_id").distinct().join(groups, "key").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key", "copies")).alias("first")))
+    kept = rows.join(first.select("first.key", "first.copies"), "key")
+    return kept.where("copies = 1").unionByName(kept.where("copies > 1").dropDuplicates(["key"])).select("row.*")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

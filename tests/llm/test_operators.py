@@ -96,6 +96,13 @@ def test_near_duplicate_groups(docs, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), root(i)) for i in texts}
 
 
+def test_one_row_of_each_group_stays(spark, texts):
+    copied, other, third = texts[6], texts[22], texts[27]
+    rows = [(1, copied), (2, copied), (2, other), (3, third), (3, third), (4, ""), (4, ""), (5, ""), (None, copied), (None, "a b")]
+    kept = jaccard_join.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, copied), (2, other), (3, third), (4, ""), (5, ""), (None, "a b")])
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)], "a long, b long")
     assert {r.component for r in components.connected_components(links).collect()} == {0}
