@@ -1,9 +1,11 @@
 """Command line: run the daily load, or a schedule of daily loads, against a warehouse folder.
 
     python -m inboxlens daily    --root IN --warehouse OUT [--as-of 2025-12-31] [--mode parity]
+    python -m inboxlens drop     --folder DROP --warehouse OUT [--as-of 2025-12-31]
     python -m inboxlens schedule --root IN --warehouse OUT --start 2025-10-01 --end 2025-12-31
 
-The warehouse folder keeps the run-partitioned outputs and the run log, so
+``drop`` loads the report files lying in a folder; the other commands read the
+input tables. The warehouse folder keeps the run-partitioned outputs and the run log, so
 running the same command again skips the days already logged.
 """
 
@@ -13,6 +15,7 @@ import argparse
 import datetime as dt
 
 from inboxlens.plans.daily import RUN_HOUR, daily_run, run_id_of, run_schedule
+from inboxlens.plans.drop_folder import load_day
 from inboxlens.session import build_session
 from inboxlens.sources.tables import load_tables
 from inboxlens.sources.warehouse import Warehouse
@@ -30,9 +33,18 @@ def main(argv: list[str] | None = None) -> None:
     sub.choices["daily"].add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today())
     sub.choices["schedule"].add_argument("--start", type=dt.date.fromisoformat, required=True)
     sub.choices["schedule"].add_argument("--end", type=dt.date.fromisoformat, required=True)
+    drop = sub.add_parser("drop")
+    drop.add_argument("--folder", required=True, help="folder with the report files")
+    drop.add_argument("--warehouse", required=True, help="folder for the output tables")
+    drop.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
+    drop.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today())
     args = parser.parse_args(argv)
 
     spark = build_session(args.master)
+    if args.command == "drop":
+        outcome = load_day(spark, args.folder, Warehouse(spark, args.warehouse), args.as_of)
+        print(outcome or f"{args.as_of} is loaded already")
+        return
     tables = load_tables(spark, args.root)
     wh = Warehouse(spark, args.warehouse)
     if args.command == "daily":

@@ -22,7 +22,7 @@ from inboxlens.functions.sqltext import in_list, lit
 from inboxlens.operators.binding import FIELD_COLUMNS, field_count
 from inboxlens.operators.manifest import header_width, is_empty_file, missing_columns, out_of_contract_order
 
-FILE_RULES_PARITY = ("empty_file", "column_count", "missing_columns", "column_types", "ragged_row", "date_format")
+FILE_RULES_PARITY = ("open_quote", "empty_file", "column_count", "missing_columns", "column_types", "ragged_row", "date_format")
 FILE_RULES_CORRECTED = FILE_RULES_PARITY + ("column_order",)
 
 N = len(CONTRACT_NAMES)
@@ -102,7 +102,8 @@ def file_rules(df: DataFrame, mode: str = "parity") -> DataFrame:
     """Add ``rules``: the file-level rules a file breaks, and ``accepted``.
 
     ``df`` is the output of :func:`with_inferred_types` (with ``max_fields``,
-    ``date_error_rows`` and ``uncastable_rows`` from the profiles).
+    ``date_error_rows`` and ``uncastable_rows`` from the profiles). Manifests
+    of real files say in ``open_quote`` if a file could not be cut into records.
     """
     header = F.col("header")
     empty = is_empty_file(F.col("size_bytes"), header)
@@ -124,6 +125,8 @@ def file_rules(df: DataFrame, mode: str = "parity") -> DataFrame:
         checks.append(("column_order", out_of_contract_order(header)))
     non_empty_rules = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
     rules = F.when(empty, F.array(F.lit("empty_file"))).otherwise(non_empty_rules)
+    if "open_quote" in df.columns:
+        rules = F.when(F.col("open_quote"), F.array(F.lit("open_quote"))).otherwise(rules)
     return df.withColumn("rules", rules).withColumn("accepted", F.size("rules") == 0)
 
 
@@ -172,6 +175,7 @@ def extra_field_profiles(rows: DataFrame) -> DataFrame:
 def rule_message(rule: str) -> str:
     """SQL for a readable message of a file-level rule, from the per-file verdict row's columns."""
     messages = {
+        "open_quote": "'a quoted field never ends'",
         "empty_file": "'the file is empty or has no header'",
         "column_count": "format_string('the header has %d fields, not 15', size(header))",
         "missing_columns": "concat('missing columns: ', array_join(filter(array({names}), n -> NOT "

@@ -106,5 +106,21 @@ class ReportTables:
         return F.broadcast(df) if self.files_fit_broadcast() else df
 
 
+STATE_SCHEMA = ("id bigint, email string, first_visit timestamp_ntz, last_visit timestamp_ntz, total_visits bigint,"
+                " year_visits bigint, month_visits bigint, created_at timestamp_ntz, updated_at timestamp_ntz")
+LEDGER_SCHEMA = ("run_id bigint, as_of date, file_name string, size_bytes bigint, modified_at timestamp_ntz,"
+                 " loaded_at timestamp_ntz")
+DOMAINS_SCHEMA = "domain string, deliverable boolean, checked_at timestamp_ntz"
+
+
+def new_tables(spark: SparkSession, files: DataFrame, rows: DataFrame) -> ReportTables:
+    """Tables for a first load of ``files`` and their ``rows``: no visitors, ledger entries or domains yet."""
+    tables = ReportTables(spark, "")
+    tables._cache |= {"report_files": files, "report_rows": rows}
+    for name, schema in (("visitor_state", STATE_SCHEMA), ("load_ledger", LEDGER_SCHEMA), ("mail_domains", DOMAINS_SCHEMA)):
+        tables._cache[name] = spark.createDataFrame([], schema)
+    return tables
+
+
 def load_tables(spark: SparkSession, root: str) -> ReportTables:
     return ReportTables(spark, root)

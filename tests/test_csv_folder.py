@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
 import os
 import tempfile
+from urllib.parse import unquote
 
 from builders import HEADER, golden_files, split_line
 from pyspark.sql import functions as F
 from inboxlens.sources.csv_folder import parse_fields
 from inboxlens.plans import visitors
+from inboxlens.sources import csv_folder
 from inboxlens.sources.csv_folder import read_report_folder
 
 GOLDEN = {
@@ -111,3 +115,49 @@ def test_every_field_of_a_wide_line_is_read(spark):
     line = ",".join(["", '"a,b"', '"say ""x"""', *(f"f{i}" for i in range(67))])
     fields = spark.createDataFrame([(line,)], "value string").select(parse_fields(F.col("value"))).first()[0]
     assert fields == ["", "a,b", 'say "x"', *(f"f{i}" for i in range(67))]
+
+
+# Made up: quoted line breaks, blank lines and doubled quotes, CRLF, stray quotes, and a quote that never closes.
+QUOTED_FILES = {
+    "a.txt": '﻿x,y\n\n1,"two\nlines"\n \n2,"a ""b""\n\n,c"\r\n"",5" pipe\n"q"tail,\n',
+    "b.txt": 'x,y\r\n1,"kept\r\nbreak"\r\n\r\n2,"' + "long text, with commas\n" * 9 + '"\r\n3,last',
+    "c.txt": 'x,y\n1,fine\n2,"never closed\n3,z\n',
+    "d+ e.txt": '"x","y"\n"1","2"\n',
+    "e.txt": "\n\n",
+}
+
+
+def _expected(text):
+    rows = csv.reader(io.StringIO(text.removeprefix("﻿"), newline=""))
+    return [r for r in rows if r and not (len(r) == 1 and not r[0].strip())]
+
+
+def test_quoted_fields_across_splits(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    for name, text in QUOTED_FILES.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for size in ("1", "7", "30", "100000"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            spark.conf.set("spark.sql.files.openCostInBytes", "1")
+            for limit in (csv_folder.BROADCAST_SPLIT_LIMIT, 0):
+                records, files = with_limit(limit, csv_folder.numbered_records, spark, folder)
+                got = {}
+                for r in records.select("path", "n", parse_fields(F.col("text")).alias("f")).orderBy("n").collect():
+                    got.setdefault(unquote(os.path.basename(r["path"])), []).append((r["n"], r["f"]))
+                assert got == {name: list(enumerate(_expected(text), 1)) for name, text in QUOTED_FILES.items()
+                               if name not in ("c.txt", "e.txt")}
+                assert [os.path.basename(r["path"]) for r in files.where("open_quote").collect()] == ["c.txt"]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def with_limit(limit, work, *args):
+    before, csv_folder.BROADCAST_SPLIT_LIMIT = csv_folder.BROADCAST_SPLIT_LIMIT, limit
+    try:
+        return work(*args)
+    finally:
+        csv_folder.BROADCAST_SPLIT_LIMIT = before
