@@ -9,7 +9,7 @@ from inboxlens.plans.habits import clicks_by_link, visitor_retention
 
 
 def line(email: str, sent: str, opened: str = "-", links: str = "-") -> str:
-    return f'{email},1.5,,x,{sent},{opened},0,0,-,0,0,"{links}",-,-,-'
+    return f'{email},1.5,x,x,{sent},{opened},0,0,-,0,0,"{links}",-,-,-'
 
 
 def test_by_hand(spark):
