@@ -22,7 +22,11 @@ from tokenizers import Tokenizer
 from inboxlens.llm.tables import number_within, read_table
 from inboxlens.session import new_output_dir
 
-SEQUENCE, STEP, END_ID = 4096, 16, 2
+SEQUENCE, END_ID = 4096, 2
+#: The linear program knows so many sizes; other lengths count as the next larger one.
+MOST_SIZES = 128
+#: The linear program stops when it needs at most this share of sequences too many.
+TOLERANCE = 0.002
 PIECES = "start long, length long, ids binary, doc_tokens long"
 CACHED_WORDS, BYTES_A_BATCH = 800_000, 32 << 20
 
@@ -53,7 +57,8 @@ class CachedTokenizer:
 
     def _word(self, word: str) -> bytes:
         letters = word.rstrip(".,!?*%&$#|")
-        if not letters.isalpha():
+        # Lower-casing can add a mark (as to a dotted capital I) that then goes with the punctuation.
+        if not letters.isalpha() or not letters.lower().isalpha():
             return self._part(word)
         # Case matters to no word of plain letters, so its spellings share an entry.
         return self._part(letters.lower() if letters.isascii() else letters) + self._part(word[len(letters):])
@@ -105,26 +110,37 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
 
 
 def best_pattern(sizes: np.ndarray, values: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
-    """The most valuable multiset of sizes that fits, by dynamic programming over the capacity."""
-    best, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    for room in range(1, capacity + 1):
-        fits = np.searchsorted(sizes, room, "right")
-        best[room] = best[room - 1]
-        if fits:
-            worth = values[:fits] + best[room - sizes[:fits]]
-            k = int(worth.argmax())
-            if worth[k] > best[room]:
-                best[room], choice[room] = worth[k], k
+    """The most valuable multiset of sizes that fits, by dynamic programming over 1, 2, 4, ... pieces of each size."""
+    best, taken = np.zeros(capacity + 1), []
+    for k, (size, value) in enumerate(zip(sizes.tolist(), values.tolist(), strict=True)):
+        times = 1
+        while value > 0 and times * size <= capacity:
+            worth = best[:capacity + 1 - times * size] + times * value
+            better = worth > best[times * size:] + 1e-12
+            best[times * size:][better] = worth[better]
+            taken.append((k, times, better))
+            times *= 2
     pattern, room = np.zeros(len(sizes)), capacity
-    while room > 0:
-        if choice[room] < 0:
-            room -= 1
-        else:
-            pattern[choice[room]] += 1
-            room -= sizes[choice[room]]
+    for k, times, better in reversed(taken):
+        left = room - times * int(sizes[k])
+        if left >= 0 and better[left]:
+            pattern[k] += times
+            room = left
     return best[capacity], pattern
 
 
+def size_classes(histogram: dict[int, int]) -> dict[int, int]:
+    """For every length the size it counts as: itself where many pieces have it, else the next such length."""
+    lengths = sorted(histogram)
+    if len(lengths) <= MOST_SIZES:
+        return {n: n for n in lengths}
+    # Rounding up wastes least if the sizes lie as close as the root of how many pieces there are.
+    weight = np.cumsum(np.sqrt([histogram[n] for n in lengths]))
+    share = np.ceil(weight / weight[-1] * (MOST_SIZES - 1)).astype(int)
+    sizes = np.array([n for n, own, before in zip(lengths, share, np.append(-1, share)) if own != before] + [lengths[-1]])
+    return dict(zip(lengths, sizes[np.searchsorted(sizes, lengths)].tolist()))
+
+
 def cutting_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
     """Patterns (count of each size) and how often to use them, so that all of ``demand`` is placed once.
 
@@ -137,7 +153,7 @@ def cutting_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> li
     inverse, used = np.diag(1 / np.diag(patterns)), demand / np.diag(patterns)
     for _ in range(20 * len(sizes)):
         value, pattern = best_pattern(sizes, inverse.sum(axis=0), capacity)
-        if value <= 1 + 1e-7:
+        if value <= 1 + TOLERANCE:
             break
         change = inverse @ pattern
         ratio = np.where(change > 1e-9, used / np.where(change > 1e-9, change, 1), np.inf)
@@ -173,11 +189,14 @@ def pack_pieces(pieces: DataFrame, key: str = "doc_id") -> DataFrame:
     Places are found without the token ids, which are moved only once: ``piece``
     tells pieces apart, and ``ids_hash`` orders those with the same key and start.
     """
-    sized = pieces.select("piece", key, "start", "length", "ids_hash", F.ceil(F.col("length") / STEP).cast("int").alias("size_class"))
-    histogram = sorted((r["size_class"], r["count"]) for r in sized.groupBy("size_class").count().collect())
-    sizes, demand = (np.array([h[k] for h in histogram], np.int64) for k in (0, 1))
+    histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    classes = size_classes(histogram)
+    known = pieces.sparkSession.createDataFrame(list(classes.items()), "length long, size_class int")
+    sized = pieces.select("piece", key, "start", "length", "ids_hash").join(F.broadcast(known), "length")
+    sizes = np.array(sorted(set(classes.values())), np.int64)
+    demand = np.array([sum(histogram[n] for n, c in classes.items() if c == size) for size in sizes.tolist()], np.int64)
     slots, sequence, filled = [], 0, np.zeros(len(sizes), np.int64)
-    for pattern, times in cutting_patterns(sizes, demand, SEQUENCE // STEP):
+    for pattern, times in cutting_patterns(sizes, demand, SEQUENCE):
         for k in np.flatnonzero(pattern):
             each = int(pattern[k])
             slots.append((int(sizes[k]), int(filled[k]), int(filled[k]) + each * times, each, sequence))
