@@ -29,6 +29,8 @@ SHINGLE = 5
 SHARE, PART = 75, 100
 CELLS = 1 << 20
 LONGEST_MATCH = 4
+#: A token's place in its prefix is sent as one of so many levels, beside the matches asked for, in one byte.
+LEVELS = 256 // LONGEST_MATCH
 BATCH_BYTES = 2_000_000
 
 
@@ -104,7 +106,8 @@ def _prefix_sender(counts, usual: int, buckets: int):
             owners, tokens, matches = zip(*distinct.values(), strict=True)
             sizes = [len(t) for t in tokens]
             token, owner = np.concatenate(tokens), np.repeat(np.array(owners, np.int64), sizes)
-            need = np.repeat(np.array(matches, np.uint8), sizes)
+            level = np.concatenate([np.arange(n) * LEVELS // n for n in sizes])
+            need = (level * LONGEST_MATCH + np.repeat(np.array(matches), sizes) - 1).astype(np.uint8)
             bucket = (token % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -123,7 +126,8 @@ def shared_tokens(sent: pa.Table) -> pa.Table:
     ranked = token[order]
     same = ranked[1:] == ranked[:-1]
     kept = order[np.concatenate([[False], same]) | np.concatenate([same, [False]])]
-    return pa.table({"token": token[kept], "doc": doc[kept], "need": need[kept].astype(np.int32)})
+    need = need[kept].astype(np.int32)
+    return pa.table({"token": token[kept], "doc": doc[kept], "need": need % LONGEST_MATCH + 1, "level": need // LONGEST_MATCH})
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -227,8 +231,10 @@ def remaining_pairs(labelled: DataFrame) -> DataFrame:
 
     A group's documents with equally many shingles form a block. A block has
     the tokens of all its documents, so two blocks share at least as many as any
-    two of their documents. Only where blocks share enough are the prefixes of
-    their documents compared, once for each pair.
+    two of their documents. Both sizes fix how many shingles a similar pair
+    shares, and so how early in both prefixes its first shared tokens come:
+    later ones needn't be joined. Only where blocks share enough early tokens
+    are the whole prefixes of their documents compared, once for each pair.
     """
     behind = f"greatest(ceil({SHARE} * n_a / {PART}) - need_a, ceil({SHARE} * n_b / {PART}) - need_b)"
     enough = f"shared >= need and {PART + SHARE} * (shared + behind) >= {SHARE} * (n_a + n_b)"
@@ -237,13 +243,16 @@ def remaining_pairs(labelled: DataFrame) -> DataFrame:
         return rows.select(*(F.col(c).alias(c if c == "token" else f"{c}_{name}") for c in rows.columns))
 
     block_a, block_b = (["component_a", "n_a"], ["component_b", "n_b"])
-    tokens = labelled.groupBy("token", "component", "n").agg(F.min("need").alias("need"))
+    # The first place that a token's level stands for.
+    place = F.expr(f"ceil(level * (n - ceil({SHARE} * n / {PART}) + need) / {LEVELS})")
+    tokens = labelled.groupBy("token", "component", "n").agg(
+        F.min("need").alias("need"), F.max("need").alias("most"), F.min(place).alias("place"))
+    early = " and ".join(f"place_{x} < n_{x} - ceil({SHARE} * (n_a + n_b) / {PART + SHARE}) + least(most_a, most_b)" for x in "ab")
     blocks = stored(
         side(tokens, "a").join(side(tokens, "b"), "token")
-        .where(f"component_a < component_b and {PART} * least(n_a, n_b) >= {SHARE} * greatest(n_a, n_b)")
-        .groupBy(*block_a, *block_b).agg(F.count("*").alias("shared"), F.min(F.least("need_a", "need_b")).alias("need"),
-                                         F.max(F.expr(behind)).alias("behind"))
-        .where(enough).select(*block_a, *block_b))
+        .where(f"component_a < component_b and {PART} * least(n_a, n_b) >= {SHARE} * greatest(n_a, n_b) and {early}")
+        .groupBy(*block_a, *block_b).agg(F.count("*").alias("shared"), F.min(F.least("need_a", "need_b")).alias("need"))
+        .where("shared >= need").select(*block_a, *block_b))
     prefixes = labelled.groupBy("doc", "component", "n", "need").agg(F.collect_list("token").alias("tokens"))
     return (blocks.join(side(prefixes, "a"), block_a).join(side(prefixes, "b"), block_b)
             .selectExpr("least(doc_a, doc_b) a", "greatest(doc_a, doc_b) b", "n_a", "n_b", "least(need_a, need_b) need",
@@ -272,7 +281,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     firsts = classes.select(F.col("first_id").alias("doc"), "n")
     shared = (docs.mapInArrow(_prefix_sender(counts, int(np.median(table)) + 1, buckets),
                               "bucket int, tokens binary, docs binary, needs binary")
-              .groupBy("bucket").applyInArrow(shared_tokens, "token long, doc long, need int")
+              .groupBy("bucket").applyInArrow(shared_tokens, "token long, doc long, need int, level int")
               .join(firsts, "doc", "left_semi").distinct())
     shared = stored(shared)
 
