@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from inboxlens.llm.symbols import PrefixHash, mixed, sliding_minimum
 
@@ -104,13 +105,13 @@ class RecurringPassages:
 
     def read_group(self, docs: pa.Table, buckets: int):
         """The group's stretches; distinct ones in the order in which they are sent."""
-        rows = sorted(((i, (t or "").encode()) for i, t in
-                       zip(docs["doc_id"].to_pylist(), docs["text"].to_pylist(), strict=True)),
+        rows = sorted(((i, (t or "").encode(), place) for place, (i, t) in
+                       enumerate(zip(docs["doc_id"].to_pylist(), docs["text"].to_pylist(), strict=True))),
                       key=lambda row: (NO_ID if row[0] is None else row[0], row[1]))
-        texts = [t for _, t in rows]
+        texts = [t for _, t, _ in rows]
         symbols, counts = self.symbols(texts)
         start, n, anchor, text, doc = self.stretches(symbols, counts)
-        ids = np.array([NO_ID if i is None else i for i, _ in rows], np.int64)
+        ids = np.array([NO_ID if i is None else i for i, *_ in rows], np.int64)
         order = np.lexsort((text, anchor, anchor % np.uint64(buckets)))
         a, t = anchor[order], text[order]
         new = np.ones(len(a), bool)
@@ -189,7 +190,7 @@ class RecurringPassages:
 
     def finish(self, docs: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:
         if not docs.num_rows:
-            return _table(self.result, [])
+            return self.with_rest(_table(self.result, []), docs, [])
         rows, symbols, counts, start, n, doc, ids, inverse, first, _, _, weights, bounds = self.read_group(docs, buckets)
         steps = np.zeros(len(symbols) + 1, np.int64)
 
@@ -215,14 +216,25 @@ class RecurringPassages:
         cover(at, at + self.window)
         removed = np.cumsum(steps[:-1]) > 0
         ends = np.cumsum(counts)
-        return _table(self.result, [self.output(i, text, removed[end - count:end])
-                                    for (i, text), end, count in zip(rows, ends, counts, strict=True)])
+        found = _table(self.result, [self.output(i, text, removed[end - count:end])
+                                     for (i, text, _), end, count in zip(rows, ends, counts, strict=True)])
+        return self.with_rest(found, docs, [place for *_, place in rows])
+
+    @staticmethod
+    def with_rest(found: pa.Table, docs: pa.Table, places: list[int]) -> pa.Table:
+        if "rest" not in docs.column_names:
+            return found
+        return found.append_column("rest", docs["rest"].take(pa.array(places, pa.int64())))
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """One result row for each row of ``docs`` (doc_id, text). A null text counts as empty."""
+        """One result row for each row of ``docs`` (doc_id, text). A null text counts as empty.
+
+        A column ``rest`` is passed on as it is.
+        """
         groups = docs.count() // DOCUMENTS_A_GROUP + 1
         buckets = groups // GROUPS_A_BUCKET + 1
-        dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int").alias("part"))
+        rest = [f for f in docs.schema if f.name == "rest"]
+        dealt = docs.select("doc_id", "text", *(f.name for f in rest), F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int").alias("part"))
         parts = dealt.groupBy("part")
         answers = (parts.applyInArrow(lambda t: self.send(t, buckets), MESSAGE)
                    .groupBy("bucket").applyInArrow(lambda t: self.settle_bucket(t), ANSWER))
@@ -230,4 +242,4 @@ class RecurringPassages:
                     .applyInArrow(lambda d, a: self.send_texts(d, a, buckets), TEXTS)
                     .groupBy("bucket").applyInArrow(lambda t: self.compare_bucket(t), ANSWER))
         return parts.cogroup(answers.unionByName(compared).groupBy("part")).applyInArrow(
-            lambda d, a: self.finish(d, a, buckets), self.result)
+            lambda d, a: self.finish(d, a, buckets), StructType([*StructType.fromDDL(self.result), *rest]))

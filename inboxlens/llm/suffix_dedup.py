@@ -133,15 +133,14 @@ def without_repeated_bytes(docs: DataFrame) -> DataFrame:
     A character that loses some of its bytes goes whole. ``n_chars``, where
     there is such a column, follows the text. Rows that the cut doesn't touch stay as they are.
     """
-    cut = (RepeatedBytes(with_text=True).apply(docs.select("doc_id", "text")).where("n_removed > 0")
-           .select(F.col("doc_id").alias("cut_id"), F.col("text_crc32").alias("cut_crc32"),
-                   F.col("kept").alias("cut_text")).dropDuplicates(["cut_id", "cut_crc32"]))
-    same = F.col("whole.doc_id").eqNullSafe(F.col("cut_id")) & (F.crc32("whole.text") == F.col("cut_crc32"))
-    joined = docs.select(F.struct("*").alias("whole")).join(cut, same, "left").where("cut_text is null or cut_text <> ''")
-    text = F.coalesce("cut_text", "whole.text")
-    new = {"text": text} | ({"n_chars": F.when(F.col("cut_text").isNull(), F.col("whole.n_chars")).otherwise(
-        F.length("cut_text")).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
-    return joined.select(*(new.get(c, F.col("whole").getField(c)).alias(c) for c in docs.columns))
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    rest = F.struct(F.col("text").isNull().alias("null"), F.struct("doc_id", *others).alias("row")).alias("rest")
+    cut = RepeatedBytes(with_text=True).apply(docs.select("doc_id", "text", rest)).where("n_removed = 0 or kept <> ''")
+    new = {"text": F.when(~F.col("rest.null"), F.col("kept"))}
+    if "n_chars" in others:
+        new["n_chars"] = F.when(F.col("n_removed") == 0, F.col("rest.row.n_chars")).otherwise(
+            F.length("kept")).cast(docs.schema["n_chars"].dataType)
+    return cut.select(*(new.get(c, F.col("rest.row").getField(c)).alias(c) for c in docs.columns))
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
