@@ -21,8 +21,8 @@ from inboxlens.llm.components import connected_components
 from inboxlens.llm.symbols import (
     LOWER_BYTES, WHITE_SPACE, mixed, packed, run_hashes, unpacked, word_bounds, word_hashes,
 )
-from inboxlens.llm.tables import read_table
-from inboxlens.session import new_output_dir, work_dir
+from inboxlens.llm.tables import read_table, stored
+from inboxlens.session import work_dir
 
 SHINGLE = 5
 #: Documents link if PART * shared shingles >= SHARE * all their shingles.
@@ -130,13 +130,6 @@ def shared_tokens(sent: pa.Table) -> pa.Table:
     return pa.table({"token": token[kept], "doc": doc[kept], "need": need % LONGEST_MATCH + 1, "level": need // LONGEST_MATCH})
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """``rows`` written to the shared folder and read again, so that Spark knows their size."""
-    path = new_output_dir(rows.sparkSession, "near-duplicates")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def _place(ids: np.ndarray) -> np.ndarray:
     return (mixed(ids.astype(np.int64).view(np.uint64)) >> np.uint64(38)).astype(np.int64)
 

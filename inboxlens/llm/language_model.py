@@ -1,46 +1,49 @@
 """Scores texts with a word n-gram model: interpolated modified Kneser-Ney, learnt from the corpus itself.
 
-Runs of words are counted in shards by the word before the last, so that a shard
-knows all there is to know about its runs and about their shorter endings. It
-keeps them as sorted arrays of hashes in a memory-mapped file, and looks up there
-what groups of documents ask for. Every group sends each of its distinct runs
-once, and gets counts back, so neither texts nor the whole model meet in one place.
+Texts are held in groups. Each group sends every distinct run of words it has
+once to the shard that the run's hash names, so common words load no shard more
+than rare ones do. A shard keeps its counts as sorted arrays of hashes in a
+memory-mapped file, looks up there what each group asked for, and names one
+group as the owner of each run. Owners then report what their runs say about
+runs one word shorter, and so on down to single words. Neither texts nor the
+whole model meet in one place.
 """
 
 from __future__ import annotations
 
 import tempfile
 import zlib
-from itertools import pairwise
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inboxlens.llm.symbols import (
-    LOWER_BYTES, WHITE_SPACE, mixed, packed, unpacked, word_bounds, word_hashes,
-)
-from inboxlens.llm.tables import read_table
+from inboxlens.llm.symbols import LOWER_BYTES, RUN_BASE, WHITE_SPACE, mixed, word_bounds, word_hashes
+from inboxlens.llm.tables import read_table, stored
 
-DOCUMENTS_A_GROUP, HASHED_AT_ONCE = 2048, 2_000_000
+#: Bytes of text in a group (one longer text is a group of its own), bytes hashed at once, and runs in a shard.
+GROUP_BYTES, HASHED_AT_ONCE, RUNS_A_SHARD = 6_000_000, 2_000_000, 1_500_000
 FOLDS, HELD_OUT = 7, 2
 #: Words in the longest runs counted.
 ORDER = 3
-#: Words are known by 48 bits of a hash; these two stand for the edges of a text.
-BEGIN, END = np.uint64(1), np.uint64(2)
+#: These two stand for the edges of a text; the hashes of words differ from them.
+BEGIN, END, WORD = np.uint64(1), np.uint64(2), np.uint64(4)
 
-ASKED = "kind int, shard int, part int, words binary, places array<binary>, sizes array<binary>"
-GIVEN = "kind int, shard int, part int, a binary, b binary, c binary, totals array<long>"
+GROUPS = "part long, ids array<long>, lengths binary, words binary, places binary, tokens long"
+ASKED = "shard long, part long, runs binary, counts binary"
+GIVEN = "shard long, part long, length int, counts binary, totals array<long>"
 SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
           "score double")
-RUNS, WORDS, TOTALS = 0, 1, 2
 
 
 def _rows(schema: str, rows: list[tuple]) -> pa.Table:
     names, kinds = zip(*(x.split() for x in schema.split(", ")), strict=True)
     types = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "double": pa.float64(), "boolean": pa.bool_(),
-             "array<long>": pa.list_(pa.int64()), "array<binary>": pa.list_(pa.binary())}
+             "array<long>": pa.list_(pa.int64())}
     columns = zip(*rows, strict=True) if rows else [[] for _ in names]
     return pa.Table.from_arrays([pa.array(list(c), types[k]) for c, k in zip(columns, kinds, strict=True)], names=names)
 
@@ -63,6 +66,15 @@ def spread(held: bytes) -> np.ndarray:
     return np.ascontiguousarray(data[:-1].reshape(size, -1).T).view(f"<u{size}").reshape(-1).astype(np.int64)
 
 
+def squeezed_keys(keys: np.ndarray) -> bytes:
+    """Sorted 64-bit keys by their distances."""
+    return squeezed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def spread_keys(held: bytes) -> np.ndarray:
+    return np.cumsum(spread(held).view(np.uint64), dtype=np.uint64)
+
+
 class HashArrays:
     """Numbers by 64-bit key: sorted arrays in a memory-mapped file that goes when they do."""
 
@@ -77,175 +89,145 @@ class HashArrays:
             written += array.nbytes
 
     def find(self, keys: np.ndarray) -> list[np.ndarray]:
-        """The values of each key; 0 where it is unknown."""
-        held = self.arrays[0]
-        if not len(held):
-            return [np.zeros(len(keys), np.int64) for _ in self.arrays[1:]]
-        order = np.argsort(keys)
-        at = np.empty(len(keys), np.int64)
-        at[order] = np.minimum(np.searchsorted(held, keys[order]), len(held) - 1)
-        known = held[at] == keys
-        return [np.where(known, values[at], 0).astype(np.int64) for values in self.arrays[1:]]
+        """The values of each key; all of them must be known."""
+        at = np.searchsorted(self.arrays[0], keys)
+        return [values[at].astype(np.int64) for values in self.arrays[1:]]
+
+
+def hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, each text's END after its own, and the tokens of each text."""
+    tokens, counts, waiting, size = [], [], [], 0
+    for k, text in enumerate(texts):
+        waiting.append(text.encode())
+        size += len(waiting[-1])
+        if size > HASHED_AT_ONCE or k == len(texts) - 1:
+            data = LOWER_BYTES[np.frombuffer(b" ".join([*waiting, b""]), np.uint8)]
+            starts, ends = word_bounds(data, WHITE_SPACE)
+            tokens.append(word_hashes(data, starts, ends) | WORD)
+            counts.append(np.diff(np.searchsorted(starts, np.cumsum([len(t) + 1 for t in waiting])), prepend=0))
+            waiting, size = [], 0
+    counts = np.concatenate(counts)
+    return np.insert(np.concatenate(tokens), np.cumsum(counts), END), counts + 1
+
+
+def group_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each group of texts: its distinct words, and every token as a place among them."""
+    part = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+        group = np.cumsum(sizes, dtype=np.int64) // GROUP_BYTES
+        for rows in np.split(np.arange(len(group)), np.flatnonzero(np.diff(group)) + 1):
+            if len(rows):
+                own = batch.slice(rows[0], len(rows))
+                tokens, lengths = hashed_words([t or "" for t in own.column(1).to_pylist()])
+                words, places = np.unique(tokens, return_inverse=True)
+                yield from _rows(GROUPS, [(part, own.column(0).to_pylist(), squeezed(lengths), squeezed_keys(words),
+                                           squeezed(places), len(tokens))]).to_batches()
+                part += 1
 
 
-def summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct keys in order, the sum of each value, and a place where each key occurs."""
-    order = np.argsort(keys)
-    ranked = keys[order]
-    first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    return (ranked[first], *(np.add.reduceat(v[order], first) if len(keys) else v for v in values), order[first])
+class TextGroup:
+    """The tokens of a group of texts, and its distinct runs of each length."""
+
+    def __init__(self, part: int, ids: list[int | None], lengths: bytes, words: bytes, places: bytes):
+        self.part, self.ids, self.lengths = part, ids, spread(lengths)
+        self.tokens = spread_keys(words)[spread(places)]
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.at = np.arange(len(self.tokens)) - np.repeat(self.starts, self.lengths)
+        self.held_out = np.array([zlib.crc32(("" if i is None else str(i)).encode()) % FOLDS == HELD_OUT for i in ids])
+        self.learnt = np.repeat(~self.held_out, self.lengths)
+
+    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct runs; and the places among them of the run that ends with each token, and of that before it.
+
+        Before a text lie as many BEGINs as a run needs.
+        """
+        edge, ending = np.array([BEGIN]), self.tokens
+        for _ in range(length - 1):
+            before = np.roll(ending, 1)
+            before[self.starts] = edge
+            edge, ending = (mixed(x * np.uint64(RUN_BASE) + last) for x, last in ((edge, BEGIN), (before, self.tokens)))
+        keys, places = np.unique(np.append(ending, edge), return_inverse=True)
+        before = np.roll(places[:-1], 1)
+        before[self.starts] = places[-1]
+        return keys, places[:-1], before
+
+
+def ask(group: TextGroup, length: int, shards: int, longer: np.ndarray | None) -> pa.Table:
+    """What a group knows about its runs of ``length`` words, for the shard of each.
+
+    The longest runs count by occurrence. A shorter one counts by the different
+    words seen before it, or by occurrence where a text starts with it; and it
+    knows how often it is followed by what. ``longer`` has the counts given for
+    the runs one word longer; a group speaks for those it owns.
+    """
+    runs, ending, before = group.runs(length)
+    add = lambda places, weights: np.bincount(places, weights, len(runs)).astype(np.int64)
+    if longer is None:
+        counts = [add(ending, group.learnt)]
+    else:
+        _, places, _ = group.runs(length + 1)
+        token = np.zeros(longer.shape[1], np.int64)
+        token[places] = np.arange(len(places))
+        own = np.flatnonzero(longer[0] & 1)
+        token, count = token[own], longer[0][own] >> 1
+        counts = [add(ending[token], np.where(group.at[token] < length - 1, count, 1)),
+                  *(add(before[token], x) for x in (count, count == 1, count == 2, count > 2))]
+        if length == 1:
+            counts.append(add(ending, group.learnt))
+    counts = np.stack(counts)
+    shard = (runs >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+    edges = [0, *(np.flatnonzero(np.diff(shard)) + 1), len(runs)]
+    return _rows(ASKED, [(int(shard[i]), group.part, squeezed_keys(runs[i:j]), squeezed(counts[:, i:j].ravel()))
+                         for i, j in zip(edges[:-1], edges[1:], strict=True)])
 
 
-class TextGroup:
-    """The tokens of a group of documents, and its distinct words and runs of words in the order of their shards.
+def given_counts(given: pa.Table, length: int) -> np.ndarray:
+    """A group's counts of its runs of ``length`` words from all shards, in the order of the runs."""
+    own = given.filter(pa.compute.equal(given["length"], length)).sort_by("shard")
+    width = own["totals"][0].as_py()[0]
+    return np.concatenate([spread(x).reshape(width, -1) for x in own["counts"].to_pylist()], axis=1)
 
-    The runs form a tree: first the word before the last, then those further
-    back, then the last. ``heads`` has the first run of every node, by level.
-    """
 
-    def __init__(self, docs: pa.Table, shards: int, order: int):
-        rows = sorted(((i, t or "") for i, t in zip(docs["doc_id"].to_pylist(), docs["text"].to_pylist(), strict=True)),
-                      key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
-        self.ids = [i for i, _ in rows]
-        self.held_out = np.array([zlib.crc32(("" if i is None else str(i)).encode()) % FOLDS == HELD_OUT for i in self.ids])
-        tokens, counts, texts, size = [], [], [], 0
-        for k, (_, text) in enumerate(rows):
-            texts.append(text.encode())
-            size += len(texts[-1])
-            if size > HASHED_AT_ONCE or k == len(rows) - 1:
-                data = LOWER_BYTES[np.frombuffer(b" ".join([*texts, b""]), np.uint8)]
-                starts, ends = word_bounds(data, WHITE_SPACE)
-                tokens.append((word_hashes(data, starts, ends) >> np.uint64(16)) | np.uint64(4))
-                counts.append(np.diff(np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts])), prepend=0))
-                texts, size = [], 0
-        words, lengths = np.concatenate(tokens), np.concatenate(counts)
-        self.lengths = lengths + 1
-        doc = np.repeat(np.arange(len(rows)), self.lengths)
-        at = np.arange(len(doc)) + (order - 1) * (doc + 1)
-        padded = np.full(len(doc) + (order - 1) * len(rows), BEGIN)
-        padded[at] = np.insert(words, np.cumsum(lengths), END)
-        found, place = np.unique(padded, return_inverse=True)
-        by = np.argsort(found % np.uint64(shards), kind="stable")
-        self.words, moved = found[by], np.empty(len(by), np.int64)
-        moved[by] = np.arange(len(by))
-        place = moved[place]
-        self.word_bounds = np.searchsorted(self.words % np.uint64(shards), np.arange(shards + 1).astype(np.uint64))
-        columns = [*(place[at - back] for back in range(1, order)), place[at]]
-        code, codes = columns[0], len(found)
-        for column in columns[1:]:
-            if codes * len(found) >= 1 << 63:
-                code = np.unique(code, return_inverse=True)[1]
-                codes = int(code.max()) + 1
-            code, codes = code * len(found) + column, codes * len(found)
-        by = np.argsort(code)
-        new = np.concatenate([[True], np.diff(code[by]) != 0])
-        first = np.flatnonzero(new)
-        self.run_of = np.empty(len(by), np.int64)
-        self.run_of[by] = np.cumsum(new) - 1
-        self.run_counts = np.add.reduceat((~self.held_out[doc]).astype(np.int64)[by], first)
-        self.runs, self.heads, new = [column[by[first]] for column in columns], [], np.arange(len(first)) == 0
-        for column in self.runs:
-            new[1:] |= column[1:] != column[:-1]
-            self.heads.append(np.flatnonzero(new))
-        self.run_bounds = np.searchsorted(self.runs[0], self.word_bounds)
-
-    def heads_of(self, shard: int) -> list[np.ndarray]:
-        bounds = self.run_bounds[shard:shard + 2]
-        return [heads[slice(*np.searchsorted(heads, bounds))] for heads in self.heads]
-
-
-def ask(docs: pa.Table, shards: int, order: int) -> pa.Table:
-    group, part, rows = TextGroup(docs, shards, order), docs["part"][0].as_py(), []
-    for shard in range(shards):
-        i, j = group.run_bounds[shard:shard + 2]
-        if j > i:
-            heads = group.heads_of(shard)
-            used, places = np.unique(np.concatenate([r[h] for r, h in zip(group.runs, heads, strict=True)]), return_inverse=True)
-            sizes = [np.diff(np.searchsorted(below, np.append(own, j))) for own, below in pairwise(heads)]
-            rows.append((RUNS, shard, part, packed(group.words[used]),
-                         [squeezed(x) for x in np.split(places, np.cumsum([len(h) for h in heads])[:-1])],
-                         [squeezed(x) for x in (*sizes, group.run_counts[i:j])]))
-        i, j = group.word_bounds[shard:shard + 2]
-        if j > i:
-            rows.append((WORDS, shard, part, packed(group.words[i:j]), None, None))
-    return _rows(ASKED, rows)
-
-
-class AskedRuns:
-    """What one group asks of a shard: hashes of its contexts and, for each length from 2, of its runs."""
-
-    def __init__(self, words: bytes, places: list[bytes], sizes: list[bytes]):
-        known = unpacked(words)
-        *before, self.followers = (known[spread(x)] for x in places)
-        *sizes, self.counts = (spread(x) for x in sizes)
-        self.contexts, of_runs, edges = [], [], []
-        for word, size in zip(before, sizes, strict=True):
-            self.contexts.append(mixed((of_runs[-1] if of_runs else np.uint64(0)) + word))
-            of_runs = [np.repeat(x, size) for x in (*of_runs, self.contexts[-1])]
-            edges = [np.repeat(x, size) for x in (*edges, word == BEGIN)]
-        #: By length: the context of each run, whether that starts before the text, and the run itself.
-        self.context_of, self.at_edge = of_runs, edges
-        self.keys = [mixed(context + self.followers) for context in of_runs]
-
-
-def count_runs(asked: pa.Table, shards: int, for_groups: bool) -> pa.Table:
-    """A shard's runs of words: what each group asked for, or what each word's own shard needs to know.
-
-    Only the longest runs count by occurrence. A shorter one counts by the
-    different words seen before it, or by occurrence where a text starts with it.
-    """
-    groups = [AskedRuns(*x) for x in zip(*(asked[c].to_pylist() for c in ("words", "places", "sizes")), strict=True)]
-    join = lambda arrays: np.concatenate(list(arrays))
-    at = np.flatnonzero(join(g.counts for g in groups))
-    count = tokens = join(g.counts for g in groups)[at]
-    sizes, of_runs, of_contexts = [], [], []
-    look_up = lambda table, asked_keys: [np.concatenate(table.find(keys)) for keys in asked_keys]
-    for k in reversed(range(len(groups[0].keys))):
-        if sizes:
-            count = np.where(join(g.at_edge[k] for g in groups)[at], count, 1)
-        keys, count, tokens, first = summed(join(g.keys[k] for g in groups)[at], count, tokens)
-        at = at[first]
-        sizes = [int((count == n).sum()) for n in (1, 2, 3, 4)] + sizes
-        if for_groups:
-            # One table at a time, as each goes with the call that reads it.
-            of_runs.insert(0, look_up(HashArrays(keys, count), (g.keys[k] for g in groups)))
-            seen = (count, *((count == n).astype(np.int64) for n in (1, 2)), (count > 2).astype(np.int64))
-            of_contexts.insert(0, look_up(HashArrays(*summed(join(g.context_of[k] for g in groups)[at], *seen)[:-1]),
-                                          (g.contexts[k] for g in groups)))
-    if for_groups:
-        return _rows(GIVEN, [
-            (RUNS, asked["shard"][0].as_py(), part, squeezed(join(counts)), squeezed(join(contexts)), None, None)
-            for part, counts, contexts in zip(
-                asked["part"].to_pylist(), zip(*of_runs, strict=True), zip(*of_contexts, strict=True), strict=True)])
-    follower, types, tokens, _ = summed(join(g.followers for g in groups)[at], np.ones(len(at), np.int64), tokens)
-    of = (follower % np.uint64(shards)).astype(np.int64)
-    rows = [(TOTALS, 0, None, b"", b"", b"", sizes)]
-    for shard in np.unique(of):
-        own = of == shard
-        rows.append((WORDS, int(shard), None, packed(follower[own]), squeezed(types[own]), squeezed(tokens[own]), None))
-    return _rows(GIVEN, rows)
-
-
-def _run_counter(shards: int, for_groups: bool):
-    def count(asked: pa.Table) -> pa.Table:
-        return count_runs(asked, shards, for_groups) if asked["kind"][0].as_py() == RUNS else _rows(GIVEN, [])
+def _first_asker(length: int, shards: int):
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in zip(*batch.columns[:5], strict=True):
+                yield from ask(TextGroup(*(x.as_py() for x in row)), length, shards, None).to_batches()
 
-    return count
+    return send
+
+
+def read_group(held: pa.Table) -> TextGroup:
+    return TextGroup(*(column[0].as_py() for column in held.columns[:5]))
+
+
+def _next_asker(length: int, shards: int):
+    return lambda held, given: ask(read_group(held), length, shards, given_counts(given, length + 1))
 
 
-def count_words(asked: pa.Table, known: pa.Table) -> pa.Table:
-    """A shard's words: occurrences and different contexts of each word a group asked for, and totals."""
-    if WORDS not in (t["kind"][0].as_py() for t in (asked, known) if t.num_rows):
-        return _rows(GIVEN, [])
-    join = lambda column, read: np.concatenate([read(x) for x in known[column].to_pylist()] or [np.zeros(0, np.uint64)])
-    words, types, tokens, _ = summed(join("a", unpacked), join("b", spread).astype(np.int64),
-                                     join("c", spread).astype(np.int64))
-    shard = HashArrays(words, types, tokens)
-    rows = [(TOTALS, 0, None, None, None, None, [int(tokens.sum()), len(words), int(types.sum())])]
-    for number, part, own in zip(*(asked[c].to_pylist() for c in ("shard", "part", "words")), strict=True):
-        found = shard.find(unpacked(own))
-        rows.append((WORDS, number, part, squeezed(found[0]), squeezed(found[1]), None, None))
-    return _rows(GIVEN, rows)
+def _run_counter(length: int):
+    def count(asked: pa.Table) -> pa.Table:
+        """Add up a shard's runs, and give each group the sums of its own: the first is doubled, plus 1 for its owner."""
+        asked = asked.sort_by("part")
+        keys = [spread_keys(x) for x in asked["runs"].to_pylist()]
+        counts = np.concatenate([spread(x).reshape(-1, len(k)) for x, k in zip(asked["counts"].to_pylist(), keys, strict=True)], axis=1)
+        every = np.concatenate(keys)
+        order = np.argsort(every)
+        every = every[order]
+        first = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
+        sums = [np.add.reduceat(own[order], first) for own in counts]
+        group = np.where(counts[0] > 0, np.repeat(np.arange(len(keys)), [len(k) for k in keys]), len(keys))
+        table = HashArrays(every[first], *sums, np.minimum.reduceat(group[order], first))
+        totals = [*(int((sums[0] == n).sum()) for n in (1, 2, 3, 4)), int(sums[0].sum()), int(sums[-1].sum()), int((sums[-1] > 0).sum())]
+        shard, rows = asked["shard"][0].as_py(), []
+        for k, (part, own) in enumerate(zip(asked["part"].to_pylist(), keys, strict=True)):
+            *found, owner = table.find(own)
+            found[0] = 2 * found[0] + (owner == k)
+            rows.append((shard, part, length, squeezed(np.concatenate(found)), [len(found)]))
+        return _rows(GIVEN, [*rows, (shard, None, length, None, totals)])
+
+    return count
 
 
 def discounts(sizes: list[int]) -> np.ndarray:
@@ -255,66 +237,54 @@ def discounts(sizes: list[int]) -> np.ndarray:
     return np.clip([0, 1 - 2 * share * n2 / n1, 2 - 3 * share * n3 / n2, 3 - 4 * share * n4 / n3], [0, .1, .1, .1], [0, .9, 1.8, 2.7])
 
 
-def score_group(docs: pa.Table, given: pa.Table, shards: int, order: int) -> pa.Table:
-    if not docs.num_rows:
-        return _rows(SCORES, [])
-    group = TextGroup(docs, shards, order)
-    counts = np.zeros((order - 1, len(group.run_counts)), np.int64)
-    contexts = np.zeros((order - 1, 4, len(group.run_counts)), np.int64)
-    types, tokens = (np.zeros(len(group.words), np.int64) for _ in range(2))
-    n = vocabulary = all_types = 0
-    sizes = [0] * 4 * (order - 1)
-    for row in given.to_pylist():
-        if row["kind"] == TOTALS:
-            n, vocabulary, all_types, *sizes = row["totals"]
-        elif row["kind"] == RUNS:
-            i, j = group.run_bounds[row["shard"]:row["shard"] + 2]
-            counts[:, i:j] = spread(row["a"]).reshape(order - 1, -1)
-            held = spread(row["b"])
-            for k, heads in enumerate(group.heads_of(row["shard"])[:-1]):
-                own, held = held[:4 * len(heads)], held[4 * len(heads):]
-                contexts[k, :, i:j] = np.repeat(own.reshape(4, -1), np.diff(np.append(heads, j)), axis=1)
-        else:
-            own = slice(*group.word_bounds[row["shard"]:row["shard"] + 2])
-            types[own], tokens[own] = spread(row["a"]), spread(row["b"])
-    chance = ((types + 0.5) / (all_types + 0.5 * (vocabulary + 1)))[group.runs[-1]]
-    for k, (count, (total, *seen)) in enumerate(zip(counts, contexts, strict=True)):
-        off = discounts(sizes[4 * k:4 * k + 4])
-        rest = off[1] * seen[0] + off[2] * seen[1] + off[3] * seen[2]
-        chance = np.where(total > 0, (count - off[np.minimum(count, 3)] + rest * chance) / np.maximum(total, 1), chance)
-    occurs = tokens[group.runs[-1]][group.run_of]
-    first = np.cumsum(group.lengths) - group.lengths
-    columns = (group.lengths, np.add.reduceat(occurs > 0, first, dtype=np.int64),
-               np.add.reduceat(np.log10((occurs + 1) / (n + vocabulary + 1)), first), np.add.reduceat(np.log10(chance)[group.run_of], first))
-    return _rows(SCORES, [(i, bool(out), int(a), int(b), n, float(c), float(d))
-                          for i, out, a, b, c, d in zip(group.ids, group.held_out, *columns, strict=True)])
+def _scorer(order: int, totals: dict[int, list[int]]):
+    *_, types, tokens, vocabulary = totals[1]
+
+    def score(held: pa.Table, given: pa.Table) -> pa.Table:
+        group = read_group(held)
+        for length in range(1, order + 1):
+            _, ending, before = group.runs(length)
+            counts = given_counts(given, length)
+            count = (counts[0] >> 1)[ending]
+            if length == 1:
+                occurs = counts[5][ending]
+                chance = (count + 0.5) / (types + 0.5 * (vocabulary + 1))
+            else:
+                off = discounts(totals[length][:4])
+                rest = off[1] * seen[1] + off[2] * seen[2] + off[3] * seen[3]
+                chance = np.where(seen[0] > 0, (count - off[np.minimum(count, 3)] + rest * chance) / np.maximum(seen[0], 1), chance)
+            seen = counts[1:5, before] if length < order else None
+        base = np.log10((occurs + 1) / (tokens + vocabulary + 1))
+        columns = (group.lengths, np.add.reduceat(occurs > 0, group.starts, dtype=np.int64),
+                   np.add.reduceat(base, group.starts), np.add.reduceat(np.log10(chance), group.starts))
+        return _rows(SCORES, [(i, bool(out), int(a), int(b), tokens, float(c), float(d))
+                              for i, out, a, b, c, d in zip(group.ids, group.held_out, *columns, strict=True)])
+
+    return score
 
 
 def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """Score every text (doc_id, text); a seventh of the documents, by checksum of the id, teaches nothing.
 
     Null and empty texts consist of their end alone. Held-out words that
-    training never saw keep a small chance. Each word is judged by the
-    ``order`` - 1 words before it; ``order`` is at least 2.
+    training never saw keep a small chance. Repeated rows are scored, and
+    learnt from, each on its own. Each word is judged by the ``order`` - 1 words
+    before it; ``order`` is at least 2.
     """
-    parts = docs.count() // DOCUMENTS_A_GROUP + 1
-    shards = max(4, parts // 2)
-    groups = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int").alias("part")).groupBy("part")
-    asked = groups.applyInArrow(lambda t: ask(t, shards, order), ASKED)
-    by_kind = asked.groupBy("kind", "shard")
-    counted = {flag: by_kind.applyInArrow(_run_counter(shards, flag), GIVEN) for flag in (True, False)}
-    words = by_kind.cogroup(counted[False].groupBy("kind", "shard")).applyInArrow(count_words, GIVEN)
-
-    def totals(given: DataFrame, n: int) -> DataFrame:
-        sums = [F.coalesce(F.sum(F.get("totals", F.lit(k))), F.lit(0)) for k in range(n)]
-        return given.where(F.col("kind") == TOTALS).agg(F.array(*sums).alias("totals"))
-
-    both = totals(words, 3).select(F.col("totals").alias("of_words")).join(totals(counted[False], 4 * (order - 1)), F.lit(True))
-    to_all = both.select(
-        F.lit(TOTALS).alias("kind"), F.lit(0).alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
-        *(F.lit(None).cast("binary").alias(c) for c in "abc"), F.concat("of_words", "totals").alias("totals"))
-    given = counted[True].unionByName(words.where(F.col("kind") == WORDS)).unionByName(to_all)
-    return groups.cogroup(given.groupBy("part")).applyInArrow(lambda d, g: score_group(d, g, shards, order), SCORES)
+    groups = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(group_texts, GROUPS))
+    shards = (groups.agg(F.sum("tokens")).first()[0] or 0) // RUNS_A_SHARD + 8
+    totals, given = {}, None
+    for length in range(order, 0, -1):
+        if given is None:
+            asked = groups.mapInArrow(_first_asker(length, shards), ASKED)
+        else:
+            asked = groups.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(_next_asker(length, shards), ASKED)
+        counted = stored(asked.groupBy("shard").applyInArrow(_run_counter(length), GIVEN))
+        sums = [F.coalesce(F.sum(F.col("totals")[k]), F.lit(0)) for k in range(7)]
+        totals[length] = list(counted.where("part is null").agg(*sums).first())
+        known = counted.where("part is not null")
+        given = known if given is None else given.unionByName(known)
+    return groups.groupBy("part").cogroup(given.groupBy("part")).applyInArrow(_scorer(order, totals), SCORES)
 
 
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:

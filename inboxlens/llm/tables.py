@@ -5,11 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from inboxlens.session import new_output_dir
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared folder and read again, so that Spark knows their size."""
+    path = new_output_dir(rows.sparkSession, "interim")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def number_within(rows: DataFrame, group: str, order: list[str], name: str,
                   rows_per_block: int = 100_000) -> DataFrame:
     """Add column ``name``: gapless numbers from 0 within each value of ``group``.
