@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("report_files", "report_rows", "visitor_state", "load_ledger", "mail_domains", "erasure_requests")
+TABLES = ("report_files", "report_rows", "visitor_state", "load_ledger", "mail_domains", "erasure_requests", "mail_history")
 
 
 def data_root() -> str:
