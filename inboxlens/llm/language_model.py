@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inboxlens.llm.symbols import LOWER_BYTES, RUN_BASE, WHITE_SPACE, mixed, word_bounds, word_hashes
+from inboxlens.llm.symbols import LOWER_BYTES, RUN_BASE, WHITE_SPACE, mixed, packed, unpacked, word_bounds, word_hashes
 from inboxlens.llm.tables import read_table, stored
 
 #: Bytes of text in a group (one longer text is a group of its own), bytes hashed at once, and runs in a shard.
@@ -30,8 +30,9 @@ GROUP_BYTES, HASHED_AT_ONCE, RUNS_A_SHARD = 6_000_000, 2_000_000, 1_500_000
 FOLDS, HELD_OUT = 7, 2
 #: Words in the longest runs counted.
 ORDER = 3
-#: These two stand for the edges of a text; the hashes of words differ from them.
-BEGIN, END, WORD = np.uint64(1), np.uint64(2), np.uint64(4)
+#: Words are known by the high 48 bits of a hash. BEGIN and END stand for the edges of a text; WORD tells words from them.
+LOW_BITS = np.uint64(16)
+BEGIN, END, WORD = (np.uint64(n) << LOW_BITS for n in (1, 2, 4))
 
 GROUPS = "part long, ids array<long>, lengths binary, words binary, places binary, tokens long"
 ASKED = "shard long, part long, runs binary, counts binary"
@@ -103,7 +104,7 @@ def hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if size > HASHED_AT_ONCE or k == len(texts) - 1:
             data = LOWER_BYTES[np.frombuffer(b" ".join([*waiting, b""]), np.uint8)]
             starts, ends = word_bounds(data, WHITE_SPACE)
-            tokens.append(word_hashes(data, starts, ends) | WORD)
+            tokens.append(word_hashes(data, starts, ends) >> LOW_BITS << LOW_BITS | WORD)
             counts.append(np.diff(np.searchsorted(starts, np.cumsum([len(t) + 1 for t in waiting])), prepend=0))
             waiting, size = [], 0
     counts = np.concatenate(counts)
@@ -111,7 +112,7 @@ def hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def group_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each group of texts: its distinct words, and every token as a place among them."""
+    """One row for each group of texts: its distinct words, frequent ones first, and every token as a place among them."""
     part = TaskContext.get().partitionId() << 32
     for batch in batches:
         sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
@@ -120,9 +121,12 @@ def group_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(rows):
                 own = batch.slice(rows[0], len(rows))
                 tokens, lengths = hashed_words([t or "" for t in own.column(1).to_pylist()])
-                words, places = np.unique(tokens, return_inverse=True)
-                yield from _rows(GROUPS, [(part, own.column(0).to_pylist(), squeezed(lengths), squeezed_keys(words),
-                                           squeezed(places), len(tokens))]).to_batches()
+                words, places, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+                order = np.argsort(-counts, kind="stable")
+                rank = np.empty_like(order)
+                rank[order] = np.arange(len(order))
+                yield from _rows(GROUPS, [(part, own.column(0).to_pylist(), squeezed(lengths),
+                                           packed(words[order] >> LOW_BITS), squeezed(rank[places]), len(tokens))]).to_batches()
                 part += 1
 
 
@@ -131,7 +135,7 @@ class TextGroup:
 
     def __init__(self, part: int, ids: list[int | None], lengths: bytes, words: bytes, places: bytes):
         self.part, self.ids, self.lengths = part, ids, spread(lengths)
-        self.tokens = spread_keys(words)[spread(places)]
+        self.tokens = (unpacked(words) << LOW_BITS)[spread(places)]
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.at = np.arange(len(self.tokens)) - np.repeat(self.starts, self.lengths)
         self.held_out = np.array([zlib.crc32(("" if i is None else str(i)).encode()) % FOLDS == HELD_OUT for i in ids])
