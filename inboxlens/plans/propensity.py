@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,7 +66,10 @@ def fit(seen: DataFrame) -> PipelineModel:
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    return model.transform(rows).withColumn("score", F.get(vector_to_array("chances"), F.lit(1)))
+    """Add ``score``, the chance of the outcome: the logistic function of the learnt weights' sum, as a plain expression."""
+    learnt = model.stages[-1]
+    total = sum((F.col(c) * float(w) for c, w in zip(FEATURES, learnt.coefficients.toArray())), F.lit(float(learnt.intercept)))
+    return rows.withColumn("score", 1 / (1 + F.exp(-total)))
 
 
 def month_starts(last: dt.date, n: int) -> list[dt.date]:

@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from inboxlens.plans.propensity import examples, fit, month_starts, propensities, score
+from inboxlens.plans.propensity import FEATURES, examples, fit, month_starts, propensities, score
 from table_checks import data_dir
 
 
@@ -38,3 +39,15 @@ def test_examples_by_hand(spark):
     rows = examples(history, [day(10)], "open").collect()
     assert [(r.email, r.hits, r.misses, round(r.open_rate, 6)) for r in rows] == [("ana@mail.mx", 1, 1, round(2 / 6, 6))]
     assert propensities(history.limit(0), "open").collect() == []
+
+
+def test_scores_are_a_plain_expression_of_the_learnt_weights(spark):
+    # Made up: recipients who opened more mails open the next one more often.
+    examples = [tuple(float(k % (3 + j)) for j in range(len(FEATURES))) + (k % 5, 4 - k % 5) for k in range(60)]
+    rows = spark.createDataFrame(examples, [*FEATURES, "hits", "misses"])
+    model = fit(rows)
+    scored = score(model, rows)
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "UDF" not in plan
+    expected = model.transform(rows).select(F.get(vector_to_array("chances"), F.lit(1))).collect()
+    assert [r.score for r in scored.collect()] == pytest.approx([r[0] for r in expected], abs=1e-12)
