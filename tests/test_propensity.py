@@ -51,3 +51,9 @@ def test_scores_are_a_plain_expression_of_the_learnt_weights(spark):
     assert "UDF" not in plan
     expected = model.transform(rows).select(F.get(vector_to_array("chances"), F.lit(1))).collect()
     assert [r.score for r in scored.collect()] == pytest.approx([r[0] for r in expected], abs=1e-12)
+
+
+def test_nobody_is_expected_to_opt_out_where_nobody_ever_did(spark):
+    # Made up: five mails after the cutoff, none with an opt-out.
+    rows = spark.createDataFrame([tuple(float(k + j) for j in range(len(FEATURES))) + (0, 5) for k in range(4)], [*FEATURES, "hits", "misses"])
+    assert [r.score for r in score(fit(rows), rows).collect()] == [0.0] * 4
