@@ -62,7 +62,8 @@ def suggest_address_repairs(spark: SparkSession, root: str) -> DataFrame:
         near = rows.where(F.length("person") <= 2 * EMAIL_MAX_LENGTH + 1).select("person").distinct()
         return near.select(F.col("person").alias(name), shortened.alias("form"))
 
-    near = (forms(malformed, "person").join(forms(written.where("valid"), "meant"), "form").select("person", "meant").distinct()
+    # An address has about as many forms as letters, so neither side is ever sent whole to every task.
+    near = (forms(malformed, "person").join(forms(written.where("valid"), "meant").hint("merge"), "form").select("person", "meant").distinct()
             .where(F.levenshtein("person", "meant") <= 1).groupBy("person")
             .agg(F.count("*").alias("candidates"), F.max(F.when(F.col("person") == F.col("meant"), F.col("meant"))).alias("same"),
                  F.min("meant").alias("first")))

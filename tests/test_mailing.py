@@ -43,3 +43,13 @@ def test_pressure_and_opt_outs_by_hand(spark):
     assert sorted(tuple(r) for r in mail_pressure(spark, root).collect()) == [
         (0, 3, 1 / 3, 0.0, 1 / 3), (1, 2, 0.0, 0.0, 0.5), (2, 1, 1.0, 0.0, 0.0)]
     assert sorted((r.mail_id, r.days_after) for r in mails_after_opt_out(spark, root).collect()) == [(4, 28), (5, 28)]
+
+
+def test_repairs_never_send_all_shortened_forms_to_every_task(spark):
+    root = new_output_dir(spark, "repair-forms")
+    spark.createDataFrame([(e,) for e in EMAILS], "email string").write.parquet(f"{root}/report_rows.parquet")
+    repairs = suggest_address_repairs(spark, root)
+    repairs.collect()
+    plan = repairs._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    joins = [line for line in plan.splitlines() if "Join [form#" in line]
+    assert joins and not [line for line in joins if "Broadcast" in line]
