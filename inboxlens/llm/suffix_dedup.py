@@ -1,8 +1,8 @@
 """Removes bytes that repeat a long string of an earlier document, by sorting suffixes.
 
-Suffixes are compared through prefix hashes: a binary search finds how far two
-of them agree, so a comparison takes logarithmic time. A merge sort puts equal
-strings next to each other, and neighbours that agree are checked byte by byte.
+Suffixes are sorted by eight of their bytes at a time, and only those that are
+still equal to another go on to the next eight. So equal strings end up next to
+each other, and are equal byte by byte.
 """
 
 from __future__ import annotations
@@ -15,65 +15,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.llm.passages import ASKED, NEW, REPEATED, RecurringPassages
-from inboxlens.llm.symbols import PrefixHash
 from inboxlens.llm.tables import read_table
 
 
 class SuffixOrder:
-    """Order of the suffixes of ``data`` by their first ``length`` bytes."""
+    """Order of the suffixes of ``data`` by their first ``length`` bytes, of which there are eight or more."""
 
     def __init__(self, data: np.ndarray, length: int):
-        self.data = np.concatenate([data, np.zeros(2 * length, np.uint8)])
-        self.hashes, self.length = PrefixHash(self.data), length
-        self.heads = np.zeros(len(data) + length, np.uint64)
+        padded = np.concatenate([data, np.zeros(length, np.uint8)])
+        # The eight bytes from each place on, as one number that sorts as they do.
+        self.pieces = np.zeros(len(padded) - 7, np.uint64)
         for k in range(8):
-            self.heads = (self.heads << np.uint64(8)) | self.data[k:k + len(self.heads)]
-        self.steps = [1 << k for k in reversed(range(length.bit_length()))]
-
-    def extension(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Number of bytes on which the suffixes at ``a`` and ``b`` agree, up to ``length``."""
-        same = np.zeros(len(a), np.int64)
-        for step in self.steps:
-            step = np.minimum(step, self.length - same)
-            same += np.where(self.hashes.of(a + same, step) == self.hashes.of(b + same, step), step, 0)
-        return same
-
-    def less(self, a: np.ndarray, b: np.ndarray, or_equal: np.ndarray) -> np.ndarray:
-        """Most suffixes differ in their first eight bytes; only the others need their common extension."""
-        x, y = self.heads[a], self.heads[b]
-        out, tied = x < y, np.flatnonzero(x == y)
-        a, b = a[tied], b[tied]
-        same = self.extension(a, b)
-        out[tied] = np.where(same == self.length, or_equal[tied], self.data[a + same] < self.data[b + same])
-        return out
-
-    def sort(self, at: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Merge sort of all blocks of ``at`` together; ``begin`` and ``end`` give each element's block."""
-        place, width = np.arange(len(at)), 1
-        longest = int((end - begin).max(initial=0))
-        while width < longest:
-            run = (place - begin) // width
-            other = begin + (run ^ 1) * width
-            low = np.minimum(other, end)
-            high = np.minimum(other + width, end)
-            first, later = low.copy(), run % 2 == 1
-            while len(open_ := np.flatnonzero(low < high)):
-                middle = (low[open_] + high[open_]) // 2
-                before = self.less(at[middle], at[open_], later[open_])
-                low[open_] = np.where(before, middle + 1, low[open_])
-                high[open_] = np.where(before, high[open_], middle)
-            to = begin + (run & ~1) * width + (place - begin - run * width) + (low - first)
-            merged = np.empty_like(at)
-            merged[to] = at
-            at, width = merged, width * 2
-        return at
-
-    def equal(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Whether suffixes agree on ``length`` bytes: by hash, and then by the bytes themselves."""
-        same = self.hashes.of(a, self.length) == self.hashes.of(b, self.length)
-        for k in range(self.length):
-            same &= self.data[a + k] == self.data[b + k]
-        return same
+            self.pieces = (self.pieces << np.uint64(8)) | padded[k:k + len(self.pieces)]
+        self.offsets = [*range(0, length - 8, 8), length - 8]
+
+    def sort(self, at: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``at`` with each block sorted, and whether a suffix differs from the one before; blocks begin at ``first``.
+
+        Eight bytes at a time; suffixes unlike all others so far are left where they are.
+        """
+        at, new = at.copy(), np.zeros(len(at), bool)
+        new[first] = True
+        for offset in self.offsets:
+            tied = np.flatnonzero(~(new & np.append(new[1:], True)))
+            if not len(tied):
+                break
+            block, suffixes = np.cumsum(new)[tied], at[tied]
+            pieces = self.pieces[suffixes + offset]
+            order = np.lexsort((pieces, block))
+            at[tied], pieces = suffixes[order], pieces[order]
+            new[tied[1:]] |= pieces[1:] != pieces[:-1]
+        return at, new
 
 
 class RepeatedBytes(RecurringPassages):
@@ -107,12 +79,7 @@ class RepeatedBytes(RecurringPassages):
         at = np.repeat(starts[texts], n) + inner
         edge = np.flatnonzero(np.diff(anchors[texts], prepend=anchors[texts[0]] + np.uint64(1)))
         first = (np.cumsum(n) - n)[edge]
-        sizes = np.diff(np.append(first, len(at)))
-        order = SuffixOrder(symbols, self.window)
-        ranked = order.sort(at, np.repeat(first, sizes), np.repeat(first + sizes, sizes))
-        new = np.ones(len(ranked), bool)
-        new[1:] = ~order.equal(ranked[1:], ranked[:-1])
-        new[first] = True
+        ranked, new = SuffixOrder(symbols, self.window).sort(at, first)
         group = np.flatnonzero(new)
         docs = weights[np.searchsorted(starts, ranked, "right") - 1]
         flags = np.zeros(len(symbols), bool)

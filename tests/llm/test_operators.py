@@ -10,6 +10,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +63,19 @@ def test_repeated_words(docs, texts):
         assert row.kept_sha256 == hashlib.sha256(kept.encode()).hexdigest()
 
 
+def test_suffixes_of_a_block_sort_by_their_first_bytes():
+    # Made up: few letters, so that many suffixes agree for long.
+    draw = random.Random(3)
+    data = bytes(draw.choices(b"ab\xff", k=40)) * 30 + b"a" * 200 + bytes(draw.choices(b"ab\x00", k=400))
+    at, first, length = np.array(draw.sample(range(len(data) - 50), 1500)), np.array([0, 1, 700]), 50
+    ranked, new = suffix_dedup.SuffixOrder(np.frombuffer(data, np.uint8), length).sort(at, first)
+    text = lambda i: data[i:i + length]
+    for begin, end in ((0, 1), (1, 700), (700, 1500)):
+        assert [text(i) for i in ranked[begin:end]] == sorted(text(i) for i in at[begin:end])
+        assert sorted(ranked[begin:end]) == sorted(at[begin:end])
+        assert list(new[begin:end]) == [i == begin or text(ranked[i]) != text(ranked[i - 1]) for i in range(begin, end)]
+
+
 def test_repeated_bytes(docs, texts):
     data, first = {i: (t or "").encode() for i, t in texts.items()}, {}
     for i in sorted(data):
