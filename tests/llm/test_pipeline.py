@@ -6,6 +6,7 @@ import os
 import random
 
 import corpus_pipeline
+from inboxlens.llm.quality_rules import keep_good_documents
 from inboxlens.llm.suffix_dedup import without_repeated_bytes
 from inboxlens.session import new_output_dir
 from tokenizers import Tokenizer
@@ -49,3 +50,11 @@ def test_cut_documents_keep_their_columns(spark):
     kept = {r.lang: tuple(r) for r in without_repeated_bytes(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert kept == {"a": rows[0], "b": (2, "new", "b", None, 3), None: rows[3], "d": rows[4], "e": rows[5]} or \
         kept == {"a": rows[0], "b": (2, "new ", "b", None, 4), None: rows[3], "d": rows[4], "e": rows[5]}
+
+
+def test_texts_are_measured_once(spark):
+    # Made up: one good text, one without enough words.
+    rows = [(1, "The cat sat on the mat and looked at all the birds. Then it slept in the warm sun until the evening came."), (2, "Too short.")]
+    kept = keep_good_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert "regexp" not in kept._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert [tuple(r) for r in kept.collect()] == rows[:1]
