@@ -32,6 +32,10 @@ LONGEST_MATCH = 4
 #: A token's place in its prefix is sent as one of so many levels, beside the matches asked for, in one byte.
 LEVELS = 256 // LONGEST_MATCH
 BATCH_BYTES = 2_000_000
+#: Texts are hashed so many bytes at a time, since that takes about 30 times their size in memory.
+HASHED_BYTES = 250_000
+#: A task matches the prefixes of sets with so many shingles at once, and holds several arrays of them.
+BUCKET_SHINGLES = 1_000_000
 
 
 def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
@@ -51,7 +55,9 @@ def _by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np
         step = max(1, int(batch.num_rows * BATCH_BYTES / max(1, batch.nbytes)))
         for first in range(0, batch.num_rows, step):
             part = batch.slice(first, step)
-            yield part.column(0).to_pylist(), shingle_sets(part.column(1).to_pylist())
+            few = max(1, step * HASHED_BYTES // BATCH_BYTES)
+            sets = [s for k in range(0, part.num_rows, few) for s in shingle_sets(part.column(1).slice(k, few).to_pylist())]
+            yield part.column(0).to_pylist(), sets
 
 
 def _batch(columns: dict[str, list], kinds: str) -> pa.RecordBatch:
@@ -270,7 +276,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     members = sizes.join(classes, ["n", "h1", "h2"], "left").select("doc_id", "n", "first_id")
 
     counts = docs.sparkSession.sparkContext.broadcast(table)
-    buckets = max(8, int(table.sum()) // 2_000_000)
+    buckets = max(8, int(table.sum()) // BUCKET_SHINGLES)
     firsts = classes.select(F.col("first_id").alias("doc"), "n")
     shared = (docs.mapInArrow(_prefix_sender(counts, int(np.median(table)) + 1, buckets),
                               "bucket int, tokens binary, docs binary, needs binary")

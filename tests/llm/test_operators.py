@@ -7,10 +7,12 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +54,16 @@ def ascii_lower(text: str) -> str:
     return re.sub("[A-Z]", lambda m: m[0].lower(), text)
 
 
+def test_shingling_a_batch_takes_little_memory():
+    rows = pa.record_batch({"doc_id": list(range(1000)), "text": [" ".join(f"w{i * k}" for k in range(300)) for i in range(1000)]})
+    tracemalloc.start()
+    found = [len(s) for _, sets in jaccard_join._by_batch([rows]) for s in sets]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [1, *[296] * 999]
+    assert peak < 15 * rows.nbytes
+
+
 def test_repeated_words(docs, texts):
     words = {i: WORDS.findall(t or "") for i, t in texts.items()}
     seen = Counter(tuple(w[k:k + 35]) for w in words.values() for k in range(len(w) - 34))
