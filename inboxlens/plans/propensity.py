@@ -31,13 +31,16 @@ def examples(history: DataFrame, cutoffs: list[dt.date], outcome: str) -> DataFr
     Spellings of an address that differ in case or surrounding blanks are one
     recipient, and a mail loaded twice counts once. Mails without a send time
     count as sent on the day they were reported. Null addresses are left out.
+
+    Each recipient's mails are brought together before they are counted for every
+    cutoff, so a task holds the counts of its own recipients only.
     """
     mails = history.select(
         person(F.col("email")).alias("email"), F.coalesce(F.to_date("sent_at"), "reported_on").alias("sent"), "sent_at",
         "reported_on", (F.col("opens") > 0).alias("opened"), (F.col("clicks") > 0).alias("clicked"),
         F.coalesce(F.col("badmail") == "HARD", F.lit(False)).alias("bounced"),
         F.coalesce(F.col("unsubscribed") == "SI", F.lit(False)).alias("opted_out"), F.expr(OUTCOMES[outcome]).alias("outcome"),
-    ).where(F.col("email").isNotNull()).distinct()
+    ).where(F.col("email").isNotNull()).distinct().repartition("email")
     days = F.explode(F.array(*(F.lit(d) for d in cutoffs))).alias("cutoff")
     known, later = "reported_on < cutoff", f"sent >= cutoff and sent < date_add(cutoff, {HORIZON}) and reported_on >= cutoff"
     recent = f"{known} and sent >= date_sub(cutoff, {RECENT})"

@@ -41,6 +41,12 @@ def test_examples_by_hand(spark):
     assert propensities(history.limit(0), "open").collect() == []
 
 
+def test_mails_are_not_moved_once_for_every_cutoff(spark):
+    history = spark.read.parquet(data_dir("sf0.01") + "/mail_history.parquet")
+    plan = examples(history, month_starts(dt.date(2026, 1, 1), 8), "open")._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.index("Generate explode") < plan.index("Exchange")
+
+
 def test_scores_are_a_plain_expression_of_the_learnt_weights(spark):
     # Made up: recipients who opened more mails open the next one more often.
     examples = [tuple(float(k % (3 + j)) for j in range(len(FEATURES))) + (k % 5, 4 - k % 5) for k in range(60)]
