@@ -41,9 +41,10 @@ def test_examples_by_hand(spark):
     assert propensities(history.limit(0), "open").collect() == []
 
 
-def test_mails_are_not_moved_once_for_every_cutoff(spark):
+@pytest.mark.parametrize("outcome", ["open", "unsubscribe"])
+def test_mails_are_not_moved_once_for_every_cutoff(spark, outcome):
     history = spark.read.parquet(data_dir("sf0.01") + "/mail_history.parquet")
-    plan = examples(history, month_starts(dt.date(2026, 1, 1), 8), "open")._jdf.queryExecution().executedPlan().toString()
+    plan = examples(history, month_starts(dt.date(2026, 1, 1), 8), outcome)._jdf.queryExecution().executedPlan().toString()
     assert 0 < plan.index("Generate explode") < plan.index("Exchange")
 
 
