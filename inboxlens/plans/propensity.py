@@ -16,7 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inboxlens.session import work_dir
+from inboxlens.session import new_output_dir, work_dir
 from inboxlens.sources.buckets import person
 
 HORIZON, RECENT = 30, 90
@@ -60,12 +60,19 @@ def examples(history: DataFrame, cutoffs: list[dt.date], outcome: str) -> DataFr
 
 
 def fit(seen: DataFrame) -> PipelineModel:
-    """Learn from examples; every later mail counts as one case."""
+    """Learn from examples; every later mail counts as one case.
+
+    The model is saved and loaded again: a fresh one keeps a summary with the
+    session in it, and can't be sent to tasks once rows were observed there.
+    """
     cases = seen.select(*FEATURES, F.expr("inline(array(struct(1D as label, double(hits) as weight), struct(0D as label, double(misses) as weight)))"))
-    return Pipeline(stages=[
+    model = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="vector"),
         LogisticRegression(featuresCol="vector", weightCol="weight", probabilityCol="chances", regParam=1e-4),
     ]).fit(cases.where("weight > 0"))
+    path = new_output_dir(seen.sparkSession, "propensity-model")
+    model.save(path)
+    return PipelineModel.load(path)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

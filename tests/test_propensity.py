@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from inboxlens.plans.propensity import FEATURES, examples, fit, month_starts, propensities, score
@@ -64,3 +65,10 @@ def test_nobody_is_expected_to_opt_out_where_nobody_ever_did(spark):
     # Made up: five mails after the cutoff, none with an opt-out.
     rows = spark.createDataFrame([tuple(float(k + j) for j in range(len(FEATURES))) + (0, 5) for k in range(4)], [*FEATURES, "hits", "misses"])
     assert [r.score for r in score(fit(rows), rows).collect()] == [0.0] * 4
+
+
+def test_a_model_can_be_sent_to_tasks_after_rows_were_observed(spark):
+    spark.range(3).observe(Observation("rows"), F.count("*").alias("n")).collect()
+    # Made up: recipients with equally many opened and unopened mails.
+    rows = spark.createDataFrame([tuple(float(k + j) for j in range(len(FEATURES))) + (2, 2) for k in range(4)], [*FEATURES, "hits", "misses"])
+    assert fit(rows).transform(rows).select("chances").count() == len(fit(rows).transform(rows).select("chances").collect()) == 4
